@@ -210,8 +210,14 @@ class Lake:
         """Rows appended to an append table, read as a stream."""
         return self.spark.readStream.schema(schema).parquet(self.append_path(table))
 
-    def snapshot(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.append_path(table))
+    def snapshot(self, table: str, schema=None) -> DataFrame:
+        """All rows appended so far; ``schema`` lets an empty table be read."""
+        path = self.append_path(table)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

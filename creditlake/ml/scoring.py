@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from creditlake.functions.labels import HIGH_RISK_THRESHOLD, threshold_label
 from creditlake.ml.models import positive_probability
@@ -39,12 +40,13 @@ def probability_udf(spark: SparkSession, model) -> "callable":
 
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def predict(*cols: pd.Series) -> pd.Series:
+    def predict(*cols):
         frame = pd.concat(cols, axis=1)
         return pd.Series(shared.value.predict_proba(frame.to_numpy())[:, 1])
 
-    return predict
+    # Variadic columns cannot be declared with type hints, so the scalar
+    # (series-to-series) kind is named explicitly.
+    return F.pandas_udf(predict, "double", PandasUDFType.SCALAR)
 
 
 def with_udf_score(rows: DataFrame, udf, features: list[str], threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:

@@ -65,9 +65,14 @@ def zorder(df: DataFrame, cols: list[str], bits: int = 8, accuracy: int = 10_000
         if len(splits) < 3:
             splits = [float("-inf"), 0.0, float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=p, outputCol=f"{p}_b", handleInvalid="keep").transform(bucketed)
-        b = F.col(f"{p}_b").cast("long")
+        # Spread the buckets over the whole bit range, so a column with few
+        # distinct values still decides the high bits of the Z-value.
+        n_buckets = len(splits) - 1
+        b = F.floor(F.col(f"{p}_b") * F.lit(levels) / F.lit(n_buckets)).cast("long")
+        # Within each bit position, earlier columns take the more significant bit.
         for bit in range(bits):
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
+            position = bit * len(cols) + (len(cols) - 1 - i)
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), position))
     return bucketed.select(*df.columns, z.alias("_zorder"))
 
 

@@ -28,7 +28,7 @@ def high_risk_alerts(lake: Lake, risk_stream: DataFrame, threshold: float = HIGH
     cleaned = clean_risk_updates(risk_stream)
     alerts = cleaned.filter(F.col("risk_score") > F.lit(threshold))
     lake.append_stream(alerts, ALERTS_TABLE, query=f"{ALERTS_TABLE}.emit")
-    return lake.snapshot(ALERTS_TABLE)
+    return lake.snapshot(ALERTS_TABLE, risk_stream.schema)
 
 
 def daily_user_usage(

@@ -88,4 +88,4 @@ def load_feed(spark: SparkSession, lake: Lake, feed: Feed, path: str, fmt: str =
     """Run both queries of a feed once and return the cleaned table."""
     land_raw(spark, lake, feed, path, fmt, max_files_per_trigger)
     refresh_clean(lake, feed, max_files_per_trigger)
-    return lake.snapshot(feed.clean_table)
+    return lake.snapshot(feed.clean_table, feed.schema)

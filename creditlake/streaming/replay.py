@@ -30,4 +30,4 @@ def replay_transactions(lake: Lake, messages: DataFrame) -> DataFrame:
     prefer_disk_backed_state(lake.spark)
     raw = lake.stream(RAW_TABLE, _RAW_SCHEMA).select(*schemas.names(schemas.TRANSACTION_MESSAGE))
     lake.append_stream(clean_transaction_replay(raw), CLEAN_TABLE, query=f"{CLEAN_TABLE}.clean")
-    return lake.snapshot(CLEAN_TABLE)
+    return lake.snapshot(CLEAN_TABLE, schemas.TRANSACTION_MESSAGE)
