@@ -9,6 +9,7 @@ run record per model.  ``promote`` assigns a saved model to a stage such as
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -37,15 +38,21 @@ def compare_models(
     is chosen.
     """
     spark = lake.spark
-    records = []
-    for name in names or list(models.MODELS):
+
+    def run(name: str) -> tuple:
         run_id = uuid.uuid4().hex
         fitted = models.fit(name, train)
         path = f"{lake.root}/models/{run_id}"
         fitted.write().overwrite().save(path)
         preds = models.predict(fitted, test, keep=[F.col(models.LABEL).alias("label")])
         m = classification_metrics(preds).first()
-        records.append((experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path))
+        return (experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path)
+
+    # The candidates are independent, so their Spark jobs are submitted
+    # concurrently and share the cluster instead of queueing one by one.
+    chosen = names or list(models.MODELS)
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        records = list(pool.map(run, chosen))
     runs = spark.createDataFrame(records, RUN_COLUMNS)
     runs.write.mode("append").parquet(lake.append_path(RUNS_TABLE))
     return runs

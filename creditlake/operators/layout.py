@@ -76,8 +76,18 @@ def zorder(df: DataFrame, cols: list[str], bits: int = 8, accuracy: int = 10_000
     return bucketed.select(*df.columns, z.alias("_zorder"))
 
 
-def clustered(df: DataFrame, cols: list[str], files: int | None = None, bits: int = 8) -> DataFrame:
-    """Rows of ``df`` arranged into ``files`` partitions clustered on ``cols``."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+ROWS_PER_FILE = 2_000_000
+
+
+def clustered(
+    df: DataFrame, cols: list[str], files: int | None = None, bits: int = 8, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Rows of ``df`` arranged into ``files`` partitions clustered on ``cols``.
+
+    Without ``files`` the count follows the data: one file per
+    ``rows_per_file`` rows, so a small table does not become many tiny files
+    and a large one does not become a few huge ones.
+    """
+    n = files or max(1, -(-df.count() // rows_per_file))
     z = zorder(df, cols, bits)
     return z.repartitionByRange(n, "_zorder").sortWithinPartitions("_zorder").drop("_zorder")

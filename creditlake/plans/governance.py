@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,13 +131,16 @@ def partner_share_export(
     # not customer data, so it is read on the driver to plan the exports.
     wanted = sorted({r.table_name for r in ent.select("table_name").distinct().collect()})
     builders = _shareable_tables(spark, source_dir)
-    exported = []
-    for name in wanted:
+
+    def export(name: str) -> tuple:
         if name not in builders:
-            exported.append((name, None, None))
-            continue
+            return (name, None, None)
         snap = lake.replace(builders[name](), f"share.{name}")
-        exported.append((name, lake.current_path(f"share.{name}"), snap.count()))
+        return (name, lake.current_path(f"share.{name}"), snap.count())
+
+    # Snapshots are independent Spark jobs; submit them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        exported = list(pool.map(export, wanted))
     snapshots = spark.createDataFrame(exported, "table_name string, snapshot_path string, rows long")
     return ent.join(snapshots, "table_name", "left").select(
         "recipient_name", "identity", "share_name", "table_name", "snapshot_path", "rows"

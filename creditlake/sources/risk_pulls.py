@@ -54,8 +54,12 @@ def land_pulls(
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.date_format(F.max(pulled_col), _ISO).alias("last")).first()
     if not stats["n"]:
         return 0
+    # Each pull goes to one task (one file per pull); the explicit task
+    # count keeps adaptive execution from folding the landing into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         new.withColumn("pull", pull_name(F.col(pulled_col)))
+        .repartition(tasks, "pull")
         .write.mode("append")
         .partitionBy("pull")
         .option("timestampFormat", _ISO)
