@@ -18,6 +18,20 @@ ALL_PRIVILEGES = ["SELECT", "USAGE", "MODIFY"]
 PUBLIC = "PUBLIC"
 
 
+def apply_masks(df: DataFrame, masks: dict) -> DataFrame:
+    """The same rows with each named column replaced by its mask expression.
+
+    ``masks`` maps a column name to a function from that column to its
+    masked value, for example ``{"email": mask_email}``.
+    """
+    return df.withColumns({name: fn(F.col(name)) for name, fn in masks.items()})
+
+
+def apply_row_filter(df: DataFrame, predicate: F.Column) -> DataFrame:
+    """The rows a viewer may see; ``predicate`` may ignore the rows entirely."""
+    return df.filter(predicate)
+
+
 def _succeeded(audit: DataFrame) -> DataFrame:
     return audit.filter(F.col("response_status") == 200)
 

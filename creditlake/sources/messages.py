@@ -39,11 +39,9 @@ def decode_messages(messages: DataFrame, schema: T.StructType = schemas.TRANSACT
     amount written as quoted text) is null while the others keep their
     values.  Unknown fields are ignored and text is kept as sent.
     """
-    parsed = F.from_json(
-        F.col("value").cast("string"),
-        schema,
-        {"mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][XXX]"},
-    )
+    # Spark's default timestamp parsing accepts every ISO-8601 form (any
+    # fraction length, 'Z' or an offset), so no pattern is pinned here.
+    parsed = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
     return messages.select(
         "partition", "offset", parsed.alias("_msg")
     ).select("partition", "offset", *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields])

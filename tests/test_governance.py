@@ -126,3 +126,11 @@ def test_share_export_writes_snapshots(spark, sf, scratch_dir):
     for r in rows:
         if r.snapshot_path is not None:
             assert spark.read.parquet(r.snapshot_path).count() == r.rows
+
+
+def test_apply_masks_and_row_filter(spark):
+    df = spark.createDataFrame([("a@b.c", 1), ("x", 2)], "email string, n int")
+    masked = gov.apply_masks(df, {"email": mask_email})
+    assert [tuple(r) for r in masked.collect()] == [("***@b.c", 1), (None, 2)]
+    assert gov.apply_row_filter(df, viewer_allowed(["u"], "u")).count() == 2
+    assert gov.apply_row_filter(df, viewer_allowed(["u"], "v")).count() == 0
