@@ -8,6 +8,8 @@ recompute from the raw feeds).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,24 +128,38 @@ def risk_model_comparison(spark: SparkSession, source_dir: str, lake_root: str |
     return runs.select("experiment", "model", "accuracy", "precision", "recall", "f1_score", "model_path")
 
 
-def production_model(spark: SparkSession, source_dir: str, lake: Lake, stage: str = "Production"):
+def registry_lake(spark: SparkSession, source_dir: str) -> Lake:
+    """The long-lived model registry for the data in ``source_dir``.
+
+    Stages outlive single job runs, as a model registry does: every job
+    that scores with the Production model finds the one staged earlier.
+    """
+    from creditlake import __version__
+    from creditlake.lake import checkpoint_root
+
+    key = hashlib.sha1(f"{source_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
+    return Lake(spark, f"{checkpoint_root(spark)}/creditlake/registry-{key}")
+
+
+def production_model(spark: SparkSession, source_dir: str, lake: Lake | None = None, stage: str = "Production"):
     """The model staged for ``stage``; when none is, fit and stage the logistic model."""
-    model = registry.load_stage(lake, MODEL_NAME, stage)
+    reg = lake or registry_lake(spark, source_dir)
+    model = registry.load_stage(reg, MODEL_NAME, stage)
     if model is not None:
         return model
-    split = _split_table(spark, source_dir, lake)
+    split = _split_table(spark, source_dir, reg)
     runs = registry.compare_models(
-        lake, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test"),
+        reg, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test"),
         names=["LogisticRegression"], experiment=EXPERIMENT,
     )
-    registry.promote(lake, MODEL_NAME, stage, runs.first().model_path)
-    return registry.load_stage(lake, MODEL_NAME, stage)
+    registry.promote(reg, MODEL_NAME, stage, runs.first().model_path)
+    return registry.load_stage(reg, MODEL_NAME, stage)
 
 
 def scored_predictions(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every training row scored by the production model (not yet stored)."""
     lake = lake or Lake.fresh(spark, "scoring")
-    model = production_model(spark, source_dir, lake)
+    model = production_model(spark, source_dir)
     training = lake.read(TRAINING_TABLE) if lake.current_path(TRAINING_TABLE) else \
         lake.replace(build_training(spark, source_dir), TRAINING_TABLE)
     return scoring.score(training, model)
@@ -181,7 +197,7 @@ def streaming_risk_scoring(spark: SparkSession, source_dir: str, lake_root: str
     from creditlake.streaming.scoring import score_risk_stream
 
     lake = Lake.at(spark, lake_root, "streaming-scoring")
-    model = production_model(spark, source_dir, lake)
+    model = production_model(spark, source_dir)
     stream = stream_table(spark, source_dir, "risk_scores", schemas.RISK)
     return score_risk_stream(
         lake, stream, model,

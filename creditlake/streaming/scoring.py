@@ -35,9 +35,18 @@ def score_risk_stream(
     path = lake.append_path(SCORES_TABLE)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = training_dataset(customers(), transactions(), batch)
-        scored = score(rows, model).withColumn("scored_batch", F.lit(batch_id).cast("long"))
-        scored.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            # Only the batch's customers are looked up, so each micro-batch
+            # aggregates the transactions of those customers, not all of them.
+            ids = batch.select("customer_id").distinct()
+            profiles = customers().join(ids, "customer_id", "left_semi")
+            history = transactions().join(ids, "customer_id", "left_semi")
+            rows = training_dataset(profiles, history, batch)
+            scored = score(rows, model).withColumn("scored_batch", F.lit(batch_id).cast("long"))
+            scored.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     prefer_disk_backed_state(lake.spark)
     query = (
