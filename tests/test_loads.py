@@ -195,3 +195,18 @@ def test_daily_user_stream_matches_snapshot(spark, sf):
                CAST(round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) AS DOUBLE) AS total_dbu,
                round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) > 50 AS over_limit
         FROM billing_usage GROUP BY 1, 2""")
+
+
+def test_inferred_schema_is_kept_for_restarts(spark, scratch_dir):
+    from creditlake.sources.files import infer_schema
+    feed = os.path.join(scratch_dir, "feed")
+    # Made-up landed records for the test.
+    spark.createDataFrame([("C1", 1, "2024-01-01T00:00:00Z")], "customer_id string, n long, ts string") \
+        .write.json(os.path.join(feed, "a"))
+    first = infer_schema(spark, feed + "/*", os.path.join(scratch_dir, "schema"))
+    assert {f.name: f.dataType.simpleString() for f in first.fields} == \
+        {"customer_id": "string", "n": "bigint", "ts": "timestamp"}
+    spark.createDataFrame([("C2", "x", "later")], "customer_id string, n string, ts string") \
+        .write.json(os.path.join(feed, "b"))
+    again = infer_schema(spark, feed + "/*", os.path.join(scratch_dir, "schema"))
+    assert again == first
