@@ -103,6 +103,11 @@ def infer_schema(spark: SparkSession, path: str, schema_location: str, fmt: str
     return inferred
 
 
+def stream_inferred(spark: SparkSession, path: str, schema_location: str, fmt: str = "json") -> DataFrame:
+    """Stream a feed with the schema inferred once and kept at ``schema_location``."""
+    return stream_files(spark, path, infer_schema(spark, path, schema_location, fmt), fmt=fmt)
+
+
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """(column_name, data_type) rows describing a schema."""
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]

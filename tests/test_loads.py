@@ -210,3 +210,36 @@ def test_inferred_schema_is_kept_for_restarts(spark, scratch_dir):
         .write.json(os.path.join(feed, "b"))
     again = infer_schema(spark, feed + "/*", os.path.join(scratch_dir, "schema"))
     assert again == first
+
+
+def test_daily_usage_counts_open_days_and_drops_final_ones(spark, scratch_dir):
+    from creditlake.streaming.alerts import daily_user_usage
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    landing = os.path.join(scratch_dir, "land")
+
+    def at(day, hour):
+        return datetime.datetime(2024, 1, day, hour)
+
+    def deliver(i, rows):
+        # Made-up usage records for the test.
+        spark.createDataFrame([("r", t, t, "u", "c", "job", v) for t, v in rows], schemas.BILLING_USAGE) \
+            .coalesce(1).write.json(os.path.join(landing, f"f{i}"))
+
+    def run():
+        stream = spark.readStream.schema(schemas.BILLING_USAGE).json(landing + "/*")
+        return {(r.usage_day.day, r.total_dbu) for r in daily_user_usage(lake, stream).collect()}
+
+    deliver(0, [(at(1, 10), 1.0), (at(5, 10), 2.0)])
+    assert run() == {(1, 1.0), (5, 2.0)}
+    # Jan 2 ended more than a day before the latest event (Jan 5 10:00): final, so its row is dropped.
+    # Jan 4 is still open, so both of its rows count, even the one older than the watermark.
+    deliver(1, [(at(2, 12), 5.0), (at(4, 8), 7.0), (at(4, 12), 11.0)])
+    assert run() == {(1, 1.0), (4, 18.0), (5, 2.0)}
+
+
+def test_high_risk_alerts_restart_without_repeating(spark, sf, scratch_dir):
+    first = loads.streaming_high_risk_alerts(spark, sf, lake_root=scratch_dir)
+    n = first.count()
+    assert first.filter(F.col("risk_score") <= 0.7).count() == 0
+    again = loads.streaming_high_risk_alerts(spark, sf, lake_root=scratch_dir)
+    assert again.count() == n
