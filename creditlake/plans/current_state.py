@@ -49,6 +49,15 @@ def latest_customer_risk(spark: SparkSession, source_dir: str, lake_root: str |
                         ["customer_id"], "risk_score_timestamp")
 
 
+def loan_pipeline_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications and amounts per loan type and current status, for the lending dashboard."""
+    from creditlake.operators.portfolio import loan_pipeline_summary as summarise
+    from creditlake.operators.versions import latest_per_key
+
+    current = latest_per_key(feeds.loan_versions(spark, source_dir), ["application_id"], "last_updated_at")
+    return summarise(current)
+
+
 # Reference SQL (DuckDB dialect) for the current-state tables.
 LATEST_LOAN_STATUS_SQL = """
 SELECT application_id, customer_id, loan_amount, loan_type, application_status, last_updated_at, created_at
@@ -74,3 +83,16 @@ SELECT customer_id, first_name, last_name, email, phone_number, address, date_of
 FROM customer_updates WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_updated_at DESC NULLS LAST) = 1
 """
+
+LOAN_PIPELINE_SUMMARY_SQL = """
+WITH cur AS (
+  SELECT * FROM loan_updates WHERE application_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY last_updated_at DESC NULLS LAST) = 1
+)
+SELECT coalesce(loan_type, 'unknown') AS loan_type,
+       coalesce(lower(trim(application_status)), 'unknown') AS application_status,
+       count(*) AS applications,
+       CAST(round(sum(CAST(loan_amount AS DECIMAL(38,8))), 2) AS DOUBLE) AS total_amount,
+       CAST(round(sum(CAST(loan_amount AS DECIMAL(38,8))) / count(loan_amount), 2) AS DOUBLE) AS avg_amount
+FROM cur GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -14,6 +14,7 @@ from tests.oracle import assert_same
         (current_state.latest_loan_status, current_state.LATEST_LOAN_STATUS_SQL),
         (current_state.latest_transaction_state, current_state.LATEST_TRANSACTION_STATE_SQL),
         (current_state.latest_customer_risk, current_state.LATEST_CUSTOMER_RISK_SQL),
+        (current_state.loan_pipeline_summary, current_state.LOAN_PIPELINE_SUMMARY_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf, fn, sql):

@@ -19,6 +19,7 @@ CASES = [
     (current_state.latest_loan_status, current_state.LATEST_LOAN_STATUS_SQL),
     (current_state.latest_transaction_state, current_state.LATEST_TRANSACTION_STATE_SQL),
     (current_state.latest_customer_risk, current_state.LATEST_CUSTOMER_RISK_SQL),
+    (current_state.loan_pipeline_summary, current_state.LOAN_PIPELINE_SUMMARY_SQL),
     (governance.grant_audit, governance.GRANT_AUDIT_SQL),
     (governance.sensitive_query_audit, governance.SENSITIVE_QUERY_SQL),
     (governance.share_entitlements, governance.SHARE_ENTITLEMENTS_SQL),
