@@ -93,6 +93,6 @@ SELECT coalesce(loan_type, 'unknown') AS loan_type,
        coalesce(lower(trim(application_status)), 'unknown') AS application_status,
        count(*) AS applications,
        CAST(round(sum(CAST(loan_amount AS DECIMAL(38,8))), 2) AS DOUBLE) AS total_amount,
-       CAST(round(sum(CAST(loan_amount AS DECIMAL(38,8))) / count(loan_amount), 2) AS DOUBLE) AS avg_amount
+       CAST(round(CAST(sum(CAST(loan_amount AS DECIMAL(38,8))) / count(loan_amount) AS DECIMAL(38,8)), 2) AS DOUBLE) AS avg_amount
 FROM cur GROUP BY 1, 2 ORDER BY 1, 2
 """
