@@ -27,7 +27,7 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
         F.count("amount").alias("_n"),
         F.max("amount").alias("max_txn_amount"),
     )
-    avg = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).cast("double")
+    avg = F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n"))
     return agg.select("customer_id", "txn_count", avg.alias("avg_txn_amount"), "max_txn_amount")
 
 

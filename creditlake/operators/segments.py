@@ -29,7 +29,7 @@ def clv_metrics(transactions: DataFrame, ts_col: str = "timestamp") -> DataFrame
         "customer_id",
         "total_transactions",
         F.col("_revenue").cast("double").alias("total_revenue"),
-        (F.col("_revenue") / F.col("total_transactions")).cast("double").alias("avg_transaction_value"),
+        (F.col("_revenue").cast("double") / F.col("total_transactions")).alias("avg_transaction_value"),
         "last_transaction_ts",
     )
 

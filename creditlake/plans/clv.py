@@ -68,7 +68,7 @@ WITH tx AS ({_CLEAN_TRANSACTIONS_SQL}),
 cltv AS (
   SELECT customer_id, count(*) AS total_transactions,
          CAST(sum(CAST(amount AS DECIMAL(38,8))) AS DOUBLE) AS total_revenue,
-         CAST(sum(CAST(amount AS DECIMAL(38,8))) / count(*) AS DOUBLE) AS avg_transaction_value,
+         CAST(sum(CAST(amount AS DECIMAL(38,8))) AS DOUBLE) / count(*) AS avg_transaction_value,
          max("timestamp") AS last_transaction_ts
   FROM tx GROUP BY customer_id
 ), ranked AS (
@@ -87,7 +87,7 @@ cur AS (
 ), cltv AS (
   SELECT customer_id, count(*) AS total_transactions,
          CAST(sum(CAST(amount AS DECIMAL(38,8))) AS DOUBLE) AS total_revenue,
-         CAST(sum(CAST(amount AS DECIMAL(38,8))) / count(*) AS DOUBLE) AS avg_transaction_value,
+         CAST(sum(CAST(amount AS DECIMAL(38,8))) AS DOUBLE) / count(*) AS avg_transaction_value,
          max("timestamp") AS last_transaction_ts
   FROM cur GROUP BY customer_id
 ), ranked AS (

@@ -96,3 +96,34 @@ def daily_user_dbu_stream(spark: SparkSession, source_dir: str, lake_root: str |
     lake = Lake.at(spark, lake_root, "user-daily-usage")
     stream = stream_table(spark, source_dir, "billing_usage", schemas.BILLING_USAGE)
     return alerts.daily_user_usage(lake, stream)
+
+
+# Reference SQL (DuckDB dialect): each feed's cleaned table read as one
+# snapshot holds every distinct version once.
+INCREMENTAL_LOAN_SQL = """
+SELECT DISTINCT ON (application_id, last_updated_at) application_id, customer_id, loan_amount, loan_type,
+       application_status, last_updated_at, created_at
+FROM loan_updates WHERE application_id IS NOT NULL
+"""
+
+INCREMENTAL_TRANSACTION_SQL = """
+SELECT DISTINCT ON (transaction_id, last_updated_at) transaction_id, customer_id, amount, currency,
+       "timestamp", status, last_updated_at
+FROM transaction_updates WHERE transaction_id IS NOT NULL AND amount > 0
+"""
+
+INCREMENTAL_RISK_SQL = """
+SELECT DISTINCT ON (customer_id, risk_score_timestamp) customer_id, risk_score, risk_category, risk_score_timestamp
+FROM risk_scores WHERE customer_id IS NOT NULL
+"""
+
+HIGH_RISK_ALERTS_SQL = f"""
+SELECT * FROM ({INCREMENTAL_RISK_SQL}) WHERE risk_score > 0.7
+"""
+
+DAILY_USER_DBU_SQL = """
+SELECT CAST(usage_start_time AT TIME ZONE 'UTC' AS DATE) AS usage_day, user_name,
+       CAST(round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) AS DOUBLE) AS total_dbu,
+       round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) > 50 AS over_limit
+FROM billing_usage GROUP BY 1, 2
+"""

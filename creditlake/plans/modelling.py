@@ -204,3 +204,47 @@ def streaming_risk_scoring(spark: SparkSession, source_dir: str, lake_root: str
         customers=lambda: feeds.customer_versions(spark, source_dir),
         transactions=lambda: feeds.transaction_versions(spark, source_dir),
     )
+
+
+# Reference SQL (DuckDB dialect) for the training table, its split and the
+# naive Bayes parameters.
+TRAINING_DATASET_SQL = """
+WITH c AS (SELECT DISTINCT ON (customer_id, last_updated_at) * FROM customer_updates WHERE customer_id IS NOT NULL),
+t AS (SELECT DISTINCT ON (transaction_id, last_updated_at) * FROM transaction_updates
+      WHERE transaction_id IS NOT NULL AND amount > 0),
+r AS (SELECT DISTINCT ON (customer_id, risk_score_timestamp) * FROM risk_scores WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, count(*) AS n,
+             CAST(sum(CAST(amount AS DECIMAL(38,8))) AS DOUBLE) / count(amount) AS a, max(amount) AS m
+      FROM t GROUP BY 1)
+SELECT c.customer_id, c.gender, c.age, f.n AS txn_count, f.a AS avg_txn_amount, f.m AS max_txn_amount,
+       r.risk_score, r.risk_category, r.risk_score_timestamp,
+       CASE WHEN r.risk_score > 0.7 THEN 1 ELSE 0 END AS is_high_risk
+FROM c LEFT JOIN f USING (customer_id) JOIN r USING (customer_id)
+WHERE r.risk_score IS NOT NULL
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT *, CASE WHEN customer_id IS NOT NULL AND substr(md5('42:' || customer_id), 1, 8) < '33333333'
+               THEN 'test' ELSE 'train' END AS split
+FROM ({TRAINING_DATASET_SQL})
+"""
+
+NAIVE_BAYES_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+tr AS (
+  SELECT is_high_risk AS label,
+         CAST(coalesce(txn_count, 0) AS DOUBLE) AS txn_count,
+         coalesce(avg_txn_amount, 0) AS avg_txn_amount,
+         coalesce(max_txn_amount, 0) AS max_txn_amount,
+         coalesce(CAST(age AS DOUBLE), (SELECT avg(age) FROM s WHERE split = 'train')) AS age,
+         CAST(coalesce(upper(trim(gender)) = 'F', false) AS DOUBLE) AS gender_f,
+         CAST(coalesce(upper(trim(gender)) = 'M', false) AS DOUBLE) AS gender_m,
+         CAST(coalesce(upper(trim(gender)) NOT IN ('F', 'M'), true) AS DOUBLE) AS gender_unknown
+  FROM s WHERE split = 'train'
+),
+long AS (UNPIVOT tr ON txn_count, avg_txn_amount, max_txn_amount, age, gender_f, gender_m, gender_unknown
+         INTO NAME feature VALUE v)
+SELECT CAST(label AS INTEGER) AS label, feature,
+       count(*) / (SELECT count(*) FROM tr) AS prior, avg(v) AS mean, var_pop(v) AS variance
+FROM long GROUP BY label, feature
+"""

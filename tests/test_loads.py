@@ -15,22 +15,11 @@ from creditlake.streaming import feeds
 from tests.oracle import assert_same, duck
 
 CLEAN_SQL = {
-    "incremental_loan_load": """
-        SELECT DISTINCT ON (application_id, last_updated_at) application_id, customer_id, loan_amount, loan_type,
-               application_status, last_updated_at, created_at
-        FROM loan_updates WHERE application_id IS NOT NULL""",
-    "incremental_transaction_load": """
-        SELECT DISTINCT ON (transaction_id, last_updated_at) transaction_id, customer_id, amount, currency,
-               "timestamp", status, last_updated_at
-        FROM transaction_updates WHERE transaction_id IS NOT NULL AND amount > 0""",
-    "incremental_risk_load": """
-        SELECT DISTINCT ON (customer_id, risk_score_timestamp) customer_id, risk_score, risk_category,
-               risk_score_timestamp
-        FROM risk_scores WHERE customer_id IS NOT NULL""",
-    "streaming_high_risk_alerts": """
-        SELECT * FROM (SELECT DISTINCT ON (customer_id, risk_score_timestamp) customer_id, risk_score,
-               risk_category, risk_score_timestamp FROM risk_scores WHERE customer_id IS NOT NULL)
-        WHERE risk_score > 0.7""",
+    "incremental_loan_load": loads.INCREMENTAL_LOAN_SQL,
+    "incremental_transaction_load": loads.INCREMENTAL_TRANSACTION_SQL,
+    "incremental_risk_load": loads.INCREMENTAL_RISK_SQL,
+    "streaming_high_risk_alerts": loads.HIGH_RISK_ALERTS_SQL,
+    "daily_user_dbu_stream": loads.DAILY_USER_DBU_SQL,
 }
 
 
@@ -188,15 +177,6 @@ def test_score_backfill_reads_every_page(spark, sf, scratch_dir):
     assert any(name.endswith(".json") for name in stored)
 
 
-def test_daily_user_stream_matches_snapshot(spark, sf):
-    out = loads.daily_user_dbu_stream(spark, sf)
-    assert_same(out, sf, """
-        SELECT CAST(usage_start_time AT TIME ZONE 'UTC' AS DATE) AS usage_day, user_name,
-               CAST(round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) AS DOUBLE) AS total_dbu,
-               round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) > 50 AS over_limit
-        FROM billing_usage GROUP BY 1, 2""")
-
-
 def test_inferred_schema_is_kept_for_restarts(spark, scratch_dir):
     from creditlake.sources.files import infer_schema
     feed = os.path.join(scratch_dir, "feed")

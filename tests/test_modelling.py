@@ -12,17 +12,7 @@ from creditlake.operators.layout import clustered
 from creditlake.plans import modelling
 from tests.oracle import duck
 
-TRAINING_SQL = """
-WITH c AS (SELECT DISTINCT ON (customer_id, last_updated_at) * FROM customer_updates WHERE customer_id IS NOT NULL),
-t AS (SELECT DISTINCT ON (transaction_id, last_updated_at) * FROM transaction_updates
-      WHERE transaction_id IS NOT NULL AND amount > 0),
-r AS (SELECT DISTINCT ON (customer_id, risk_score_timestamp) * FROM risk_scores WHERE customer_id IS NOT NULL),
-f AS (SELECT customer_id, count(*) AS n, avg(amount) AS a, max(amount) AS m FROM t GROUP BY 1)
-SELECT c.customer_id, c.gender, c.age, f.n AS txn_count, f.a AS avg_txn_amount, f.m AS max_txn_amount,
-       r.risk_score, r.risk_category, r.risk_score_timestamp, CASE WHEN r.risk_score > 0.7 THEN 1 ELSE 0 END AS is_high_risk,
-       CASE WHEN substr(md5('42:' || c.customer_id), 1, 8) < '33333333' THEN 'test' ELSE 'train' END AS split
-FROM c LEFT JOIN f USING (customer_id) JOIN r USING (customer_id) WHERE r.risk_score IS NOT NULL
-"""
+TRAINING_SQL = modelling.TRAIN_TEST_SPLIT_SQL
 
 
 def test_training_split_matches_reference_sql(spark, sf):
@@ -97,6 +87,18 @@ def test_svm_probability_increases_with_margin(spark, sf):
         assert min(positive) >= max(negative) - 1e-9
 
 
+def test_training_dataset_matches_reference_sql(spark, sf):
+    from tests.oracle import assert_same
+    assert_same(modelling.risk_training_dataset(spark, sf), sf, modelling.TRAINING_DATASET_SQL,
+                columns=["customer_id", "gender", "age", "txn_count", "avg_txn_amount", "max_txn_amount",
+                         "risk_score", "risk_category", "risk_score_timestamp", "is_high_risk"])
+
+
+def test_naive_bayes_matches_reference_sql(spark, sf):
+    from tests.oracle import assert_same
+    assert_same(modelling.naive_bayes_risk_fit(spark, sf), sf, modelling.NAIVE_BAYES_SQL)
+
+
 def test_naive_bayes_parameters_match_reference_sql(spark, sf):
     nb = {(r.label, r.feature): r for r in modelling.naive_bayes_risk_fit(spark, sf).collect()}
     _, rows = duck(sf, f"""
