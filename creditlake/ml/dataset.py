@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.labels import training_label
 from creditlake.functions.money import exact_sum
+from creditlake.operators.joins import replicate_join
 
 TRAINING_COLUMNS = [
     "customer_id", "gender", "age", "txn_count", "avg_txn_amount", "max_txn_amount",
@@ -42,13 +43,11 @@ def training_dataset(customers: DataFrame, transactions: DataFrame, risks: DataF
     scored = risks.filter(F.col("risk_score").isNotNull()).select(
         "customer_id", "risk_score", "risk_category", "risk_score_timestamp"
     )
-    return (
-        customers.select("customer_id", "gender", "age")
-        .join(feats, "customer_id", "left")
-        .join(scored, "customer_id", "inner")
-        .withColumn("is_high_risk", training_label("risk_score"))
-        .select(*TRAINING_COLUMNS)
-    )
+    profiles = customers.select("customer_id", "gender", "age").join(feats, "customer_id", "left")
+    # Every profile version pairs with every risk row of its customer; a
+    # customer with very many risk rows is split over several tasks.
+    paired = replicate_join(scored, profiles, ["customer_id"])
+    return paired.withColumn("is_high_risk", training_label("risk_score")).select(*TRAINING_COLUMNS)
 
 
 def split_column(key: str = "customer_id", seed: int = 42, test_size: float = 0.2) -> F.Column:
