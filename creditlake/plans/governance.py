@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake import schemas
-from creditlake.functions.masking import register_sql_functions
+from creditlake.functions.masking import mask_email, register_sql_functions
 from creditlake.lake import Lake
 from creditlake.operators import governance
+from creditlake.operators.segments import clv_segments
+from creditlake.operators.versions import latest_per_key
 from creditlake.plans import current_state, feeds
+from creditlake.plans.modelling import scored_predictions
 from creditlake.sources.files import read_table
 
 # Identities on the risk team's allow-list for the customer risk table.
@@ -88,9 +91,6 @@ def share_entitlements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _shareable_tables(spark: SparkSession, source_dir: str) -> dict:
     """Builders of the tables a share can name."""
-    from creditlake.functions.masking import mask_email
-    from creditlake.operators.segments import clv_segments
-    from creditlake.operators.versions import latest_per_key
 
     def profiles():
         latest = latest_per_key(feeds.customer_versions(spark, source_dir), ["customer_id"], "last_updated_at")
@@ -100,7 +100,6 @@ def _shareable_tables(spark: SparkSession, source_dir: str) -> dict:
         return latest_per_key(feeds.risk_versions(spark, source_dir), ["customer_id"], "risk_score_timestamp")
 
     def predictions():
-        from creditlake.plans.modelling import scored_predictions
         return scored_predictions(spark, source_dir)
 
     return {

@@ -13,10 +13,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.lake import Lake
+from creditlake import __version__, schemas
+from creditlake.lake import Lake, checkpoint_root
 from creditlake.ml import dataset, features, models, registry, scoring
 from creditlake.operators.layout import clustered
 from creditlake.plans import feeds
+from creditlake.sources.files import stream_table
+from creditlake.streaming.scoring import score_risk_stream
 
 EXPERIMENT = "/CustomerRiskModeling"
 MODEL_NAME = "customer_risk_classifier"
@@ -134,9 +137,6 @@ def registry_lake(spark: SparkSession, source_dir: str) -> Lake:
     Stages outlive single job runs, as a model registry does: every job
     that scores with the Production model finds the one staged earlier.
     """
-    from creditlake import __version__
-    from creditlake.lake import checkpoint_root
-
     key = hashlib.sha1(f"{source_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
     return Lake(spark, f"{checkpoint_root(spark)}/creditlake/registry-{key}")
 
@@ -192,10 +192,6 @@ def cluster_risk_predictions(spark: SparkSession, source_dir: str, lake_root: st
 
 def streaming_risk_scoring(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Score customers as new risk observations arrive (see ``streaming.scoring``)."""
-    from creditlake import schemas
-    from creditlake.sources.files import stream_table
-    from creditlake.streaming.scoring import score_risk_stream
-
     lake = Lake.at(spark, lake_root, "streaming-scoring")
     model = production_model(spark, source_dir)
     stream = stream_table(spark, source_dir, "risk_scores", schemas.RISK)

@@ -13,7 +13,7 @@ from creditlake.streaming.feeds import prefer_disk_backed_state
 RAW_TABLE = "bronze.transaction_messages"
 CLEAN_TABLE = "silver.transactions_historic"
 _RAW_SCHEMA = schemas.with_fields(
-    schemas._struct(("partition", schemas.I), ("offset", schemas.L)),
+    schemas.struct_of(("partition", schemas.I), ("offset", schemas.L)),
     *[(f.name, f.dataType) for f in schemas.TRANSACTION_MESSAGE.fields],
 )
 

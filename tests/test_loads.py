@@ -121,7 +121,7 @@ def test_watermark_sequence_one_run_per_file(spark, scratch_dir):
         [("a", d(10), 2), ("a", d(9, 12), 3), ("b", d(5), 4), ("c", d(9), 5), ("d", None, 6)],
         [("e", d(5), 7), ("d", None, 8)],
     ]
-    feed = feeds.Feed("kv", schemas._struct(("k", schemas.S), ("t", schemas.TS), ("v", schemas.I)),
+    feed = feeds.Feed("kv", schemas.struct_of(("k", schemas.S), ("t", schemas.TS), ("v", schemas.I)),
                       lambda df: cleansing.dedup_versions(df, ["k"], "t"), raw_extra=())
     lake = Lake(spark, os.path.join(scratch_dir, "lake"))
     landing = os.path.join(scratch_dir, "landing")
@@ -134,7 +134,7 @@ def test_watermark_sequence_one_run_per_file(spark, scratch_dir):
 def test_watermark_all_in_one_batch_keeps_everything(spark, scratch_dir):
     rows = [("a", d(10), 1), ("a", d(10), 1), ("a", d(9, 12), 3), ("b", d(5), 4), ("c", d(9), 5), ("d", None, 6),
             ("e", d(5), 7), ("d", None, 8)]
-    feed = feeds.Feed("kv", schemas._struct(("k", schemas.S), ("t", schemas.TS), ("v", schemas.I)),
+    feed = feeds.Feed("kv", schemas.struct_of(("k", schemas.S), ("t", schemas.TS), ("v", schemas.I)),
                       lambda df: cleansing.dedup_versions(df, ["k"], "t"), raw_extra=())
     lake = Lake(spark, os.path.join(scratch_dir, "lake"))
     _feed_file(spark, os.path.join(scratch_dir, "landing", "f0"), rows)
