@@ -45,10 +45,10 @@ def risk_training_dataset(spark: SparkSession, source_dir: str, lake_root: str |
 
 
 def _split_table(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
-    training = lake.read(TRAINING_TABLE) if lake.current_path(TRAINING_TABLE) else \
-        lake.replace(build_training(spark, source_dir), TRAINING_TABLE)
+    """The stored training rows with their split, written once per lake."""
     if lake.current_path(SPLIT_TABLE):
         return lake.read(SPLIT_TABLE)
+    training = lake.read(TRAINING_TABLE) if lake.current_path(TRAINING_TABLE) else build_training(spark, source_dir)
     return lake.replace(dataset.train_test_split(training), SPLIT_TABLE)
 
 
