@@ -69,3 +69,9 @@ def test_half_up_rounding_of_sizes(spark):
     )
     rows = [(r.table_name, r.size_gb) for r in monitoring.largest_tables(storage, k=3).collect()]
     assert rows == [("t1", 1.01), ("t0", 1.0), ("t2", None)]
+
+
+def test_alert_filter_reaches_the_scan(spark, sf):
+    plan = cost.user_dbu_alert(spark, sf, as_of="2024-03-01 10:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(usage_start_time" in plan
+    assert "cluster_name" not in plan.split("ReadSchema")[1].split("\n")[0]

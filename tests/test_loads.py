@@ -223,3 +223,12 @@ def test_high_risk_alerts_restart_without_repeating(spark, sf, scratch_dir):
     assert first.filter(F.col("risk_score") <= 0.7).count() == 0
     again = loads.streaming_high_risk_alerts(spark, sf, lake_root=scratch_dir)
     assert again.count() == n
+
+
+def test_read_files_accepts_a_top_level_json_array(spark, scratch_dir):
+    from creditlake.sources.files import read_files
+    path = os.path.join(scratch_dir, "array.json")
+    with open(path, "w") as f:
+        f.write('[{"application_id": "L1", "loan_amount": 5.0}, {"application_id": "L2"}]')
+    rows = read_files(spark, path, schemas.LOAN_HISTORIC, multiLine="true").collect()
+    assert sorted(r.application_id for r in rows) == ["L1", "L2"]
