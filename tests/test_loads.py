@@ -232,3 +232,37 @@ def test_read_files_accepts_a_top_level_json_array(spark, scratch_dir):
         f.write('[{"application_id": "L1", "loan_amount": 5.0}, {"application_id": "L2"}]')
     rows = read_files(spark, path, schemas.LOAN_HISTORIC, multiLine="true").collect()
     assert sorted(r.application_id for r in rows) == ["L1", "L2"]
+
+
+def test_historic_loans_brute_force_on_made_up_rows(spark):
+    # Made-up application rows: repeats, a null id group, conflicting rows and invalid values.
+    rows = [
+        ("L1", "C1", 10.0, "approved", None, "web"), ("L1", "C1", 10.0, "approved", None, "web"),
+        ("L2", "C2", 0.0, "pending", None, "web"), ("L3", "C3", 5.0, "Approved", None, "web"),
+        ("L4", "C4", 5.0, " pending", None, "web"), ("L5", "C5", None, "rejected", None, None),
+        ("L6", None, 7.0, None, None, "branch"), (None, "C7", 3.0, "pending", None, "web"),
+        (None, "C8", 4.0, "rejected", None, "web"), ("L9", "C9", 9.0, "rejected", None, "broker"),
+        ("L9", "C9", -9.0, "rejected", None, "broker"),
+    ]
+    df = spark.createDataFrame(rows, schemas.LOAN_HISTORIC)
+    out = cleansing.clean_loan_applications(df).collect()
+    ids = [r.application_id for r in out]
+    assert len(ids) == len(set(ids))
+    assert {"L1"} <= set(ids) <= {"L1", None, "L9"}
+    for r in out:
+        assert tuple(r) in {tuple(x) for x in rows}
+        assert r.loan_amount > 0 and r.status in ("approved", "pending", "rejected")
+
+
+def test_historic_customers_brute_force_on_made_up_rows(spark):
+    # Made-up profiles: a null id, identical repeats, a soft delete and conflicting emails.
+    rows = [
+        (None, "N", "n@x", "1", None, None, "false"), ("C1", " Ana ", "ANA@X", "1", None, None, "TRUE"),
+        ("C1", " Ana ", "ANA@X", "1", None, None, "TRUE"), ("C2", "Bo", "bo@x", "2", None, None, "1"),
+        ("C2", "Bo", "bo@y", "2", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, schemas.CUSTOMER_HISTORIC)
+    out = cleansing.clean_customer_profiles(df).collect()
+    assert sorted(r.customer_id for r in out) == ["C1", "C2"]
+    assert all(tuple(r) in {tuple(x) for x in rows} for r in out)
+    assert [r for r in out if r.customer_id == "C1"][0].name == " Ana "

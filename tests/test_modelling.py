@@ -177,3 +177,30 @@ def test_probability_udf_scores_in_batches(spark):
     out = with_udf_score(df, probability_udf(spark, _FixedModel()), ["txn_count"]).collect()
     assert [round(r.predicted_risk_score, 4) for r in out] == [0.1192, 0.5, 0.982]
     assert [r.predicted_risk_label for r in out] == [0, 0, 1]
+
+
+def test_comparison_metrics_follow_from_saved_models(spark, sf, scratch_dir):
+    from pyspark.ml import PipelineModel
+    runs = modelling.risk_model_comparison(spark, sf, lake_root=scratch_dir).collect()
+    split = Lake(spark, scratch_dir).read(modelling.SPLIT_TABLE)
+    test = split.filter("split = 'test'")
+    for run in runs:
+        preds = PipelineModel.load(run.model_path).transform(test).select("is_high_risk", "prediction").collect()
+        tp = sum(1 for r in preds if r.is_high_risk == 1 and r.prediction == 1)
+        fp = sum(1 for r in preds if r.is_high_risk == 0 and r.prediction == 1)
+        fn = sum(1 for r in preds if r.is_high_risk == 1 and r.prediction == 0)
+        correct = sum(1 for r in preds if r.is_high_risk == r.prediction)
+        precision = tp / (tp + fp) if tp + fp else 0.0
+        recall = tp / (tp + fn) if tp + fn else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        assert run.accuracy == pytest.approx(correct / len(preds))
+        assert (run.precision, run.recall, run.f1_score) == pytest.approx((precision, recall, f1))
+
+
+def test_streaming_scoring_laws(spark, sf, scratch_dir):
+    out = modelling.streaming_risk_scoring(spark, sf, lake_root=scratch_dir)
+    assert out.count() == modelling.build_training(spark, sf).count()
+    assert out.filter((F.col("predicted_risk_score") < 0) | (F.col("predicted_risk_score") > 1)).count() == 0
+    assert out.filter(F.col("predicted_risk_label") != (F.col("predicted_risk_score") > 0.7).cast("int")).count() == 0
+    again = modelling.streaming_risk_scoring(spark, sf, lake_root=scratch_dir)
+    assert again.count() == out.count()
