@@ -54,12 +54,15 @@ def land_pulls(
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.date_format(F.max(pulled_col), _ISO).alias("last")).first()
     if not stats["n"]:
         return 0
-    # Each pull goes to one task (one file per pull); the explicit task
-    # count keeps adaptive execution from folding the landing into one task.
+    # Range partitioning on the pull time keeps each pull in one task (one
+    # file) in the usual case, while the extra columns let a pull holding a
+    # large share of all records be split over several tasks.  The explicit
+    # task count keeps adaptive execution from folding the landing into one.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [pulled_col] + [c for c in ("customer_id", "risk_score_timestamp") if c in new.columns]
     (
         new.withColumn("pull", pull_name(F.col(pulled_col)))
-        .repartition(tasks, "pull")
+        .repartitionByRange(tasks, *order)
         .write.mode("append")
         .partitionBy("pull")
         .option("timestampFormat", _ISO)
