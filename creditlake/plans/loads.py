@@ -127,3 +127,53 @@ SELECT CAST(usage_start_time AT TIME ZONE 'UTC' AS DATE) AS usage_day, user_name
        round(sum(CAST(dbu_usage AS DECIMAL(38,8))), 2) > 50 AS over_limit
 FROM billing_usage GROUP BY 1, 2
 """
+
+
+# Reference SQL (DuckDB dialect) decoding each message with DuckDB's own
+# JSON functions: a field keeps its value only when it has the expected
+# JSON type, and a value that is not one JSON object gives all nulls.
+DECODE_MESSAGES_SQL = """
+WITH p AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM transaction_messages
+)
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.transaction_id') = 'VARCHAR' THEN json_extract_string(j, '$.transaction_id') END
+    AS transaction_id,
+  CASE WHEN json_type(j, '$.customer_id') = 'VARCHAR' THEN json_extract_string(j, '$.customer_id') END AS customer_id,
+  CASE WHEN json_type(j, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract(j, '$.amount') AS DOUBLE) END
+    AS amount,
+  CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN json_extract_string(j, '$.currency') END AS currency,
+  CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) END
+    AS "timestamp",
+  CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status
+FROM p
+"""
+
+# Reference SQL (DuckDB dialect) for the paged score backfill: the earliest
+# successful, non-empty response of each page, read up to the first page
+# that has none.
+SCORE_BACKFILL_SQL = """
+WITH ok AS (
+  SELECT page, attempt, body FROM score_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.scores') = 'ARRAY'
+    AND json_array_length(body, '$.scores') > 0
+), first_ok AS (
+  SELECT page, arg_min(body, attempt) AS body FROM ok GROUP BY page
+), stop AS (
+  SELECT min(c) AS end_page FROM (SELECT 1 AS c UNION ALL SELECT page + 1 FROM first_ok)
+  WHERE c NOT IN (SELECT page FROM first_ok)
+), entries AS (
+  SELECT page, unnest(range(CAST(json_array_length(body, '$.scores') AS BIGINT))) AS position, body
+  FROM first_ok WHERE page < (SELECT end_page FROM stop)
+), items AS (
+  SELECT page, position, json_extract(body, '$.scores[' || position || ']') AS e FROM entries
+)
+SELECT page, CAST(position AS INTEGER) AS position,
+  CASE WHEN json_type(e, '$.customer_id') = 'VARCHAR' THEN json_extract_string(e, '$.customer_id') END AS customer_id,
+  CASE WHEN json_type(e, '$.score') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(e, '$.score') AS BIGINT) END AS score,
+  CASE WHEN json_type(e, '$.bureau') = 'VARCHAR' THEN json_extract_string(e, '$.bureau') END AS bureau,
+  CASE WHEN json_type(e, '$.as_of') = 'VARCHAR' THEN TRY_CAST(json_extract_string(e, '$.as_of') AS DATE) END AS as_of
+FROM items
+"""

@@ -20,6 +20,8 @@ CLEAN_SQL = {
     "incremental_risk_load": loads.INCREMENTAL_RISK_SQL,
     "streaming_high_risk_alerts": loads.HIGH_RISK_ALERTS_SQL,
     "daily_user_dbu_stream": loads.DAILY_USER_DBU_SQL,
+    "decode_transaction_messages": loads.DECODE_MESSAGES_SQL,
+    "historic_score_backfill": loads.SCORE_BACKFILL_SQL,
 }
 
 
@@ -266,3 +268,11 @@ def test_historic_customers_brute_force_on_made_up_rows(spark):
     assert sorted(r.customer_id for r in out) == ["C1", "C2"]
     assert all(tuple(r) in {tuple(x) for x in rows} for r in out)
     assert [r for r in out if r.customer_id == "C1"][0].name == " Ana "
+
+
+def test_replay_keeps_one_row_per_valid_transaction(spark, sf):
+    out = loads.historic_transaction_replay(spark, sf)
+    _, n = duck(sf, f"""SELECT count(DISTINCT coalesce(transaction_id, '<null>')) FROM ({loads.DECODE_MESSAGES_SQL})
+                        WHERE amount > 0 AND status IN ('completed', 'pending', 'failed')""")
+    assert out.count() == n[0][0]
+    assert out.filter((F.col("amount") <= 0) | ~F.col("status").isin("completed", "pending", "failed")).count() == 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from creditlake.plans import clv, cost, current_state, governance
+from creditlake.plans import clv, cost, current_state, governance, loads
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     (governance.sensitive_query_audit, governance.SENSITIVE_QUERY_SQL),
     (governance.share_entitlements, governance.SHARE_ENTITLEMENTS_SQL),
     (governance.effective_privileges, governance.EFFECTIVE_PRIVILEGES_SQL),
+    (loads.decode_transaction_messages, loads.DECODE_MESSAGES_SQL),
+    (loads.historic_score_backfill, loads.SCORE_BACKFILL_SQL),
 ]
 
 
