@@ -244,3 +244,17 @@ SELECT CAST(label AS INTEGER) AS label, feature,
        count(*) / (SELECT count(*) FROM tr) AS prior, avg(v) AS mean, var_pop(v) AS variance
 FROM long GROUP BY label, feature
 """
+
+FEATURE_MATRIX_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL})
+SELECT customer_id, risk_score_timestamp, split,
+       CAST(coalesce(txn_count, 0) AS DOUBLE) AS txn_count,
+       coalesce(avg_txn_amount, 0) AS avg_txn_amount,
+       coalesce(max_txn_amount, 0) AS max_txn_amount,
+       coalesce(CAST(age AS DOUBLE), (SELECT avg(age) FROM s WHERE split = 'train')) AS age,
+       CAST(coalesce(upper(trim(gender)) = 'F', false) AS INTEGER) AS gender_f,
+       CAST(coalesce(upper(trim(gender)) = 'M', false) AS INTEGER) AS gender_m,
+       CAST(coalesce(upper(trim(gender)) NOT IN ('F', 'M'), true) AS INTEGER) AS gender_unknown,
+       is_high_risk AS label
+FROM s
+"""

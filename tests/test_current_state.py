@@ -22,6 +22,7 @@ def test_matches_reference_sql(spark, sf, fn, sql):
 
 
 def test_customer_profile_keys_match(spark, sf):
+    # Versions with the same time may differ (in address); any one of them may survive.
     assert_same(current_state.latest_customer_profile(spark, sf), sf, current_state.LATEST_CUSTOMER_PROFILE_SQL,
                 columns=["customer_id", "last_updated_at", "first_name", "email"])
 

@@ -94,6 +94,11 @@ def test_training_dataset_matches_reference_sql(spark, sf):
                          "risk_score", "risk_category", "risk_score_timestamp", "is_high_risk"])
 
 
+def test_feature_matrix_matches_reference_sql(spark, sf):
+    from tests.oracle import assert_same
+    assert_same(modelling.risk_feature_matrix(spark, sf), sf, modelling.FEATURE_MATRIX_SQL)
+
+
 def test_naive_bayes_matches_reference_sql(spark, sf):
     from tests.oracle import assert_same
     assert_same(modelling.naive_bayes_risk_fit(spark, sf), sf, modelling.NAIVE_BAYES_SQL)
