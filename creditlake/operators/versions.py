@@ -5,8 +5,8 @@ change time.  Upserting is expressed as "latest version over the union of
 the current table and the new rows", which makes it idempotent and
 independent of the order in which pieces of input are applied: a newer
 version always replaces an older one and never the reverse.  Rows with the
-same key and time are ordered by their remaining columns, so the survivor
-is the same whatever order the pieces arrive in.
+same key and time are ordered by a hash of their remaining columns, so the
+survivor is the same whatever order the pieces arrive in.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ _RN = "_version_rank"
 
 def _order(df: DataFrame, keys: list[str], ts_col: str | None) -> list[Column]:
     first = [F.col(ts_col).desc_nulls_last()] if ts_col else []
-    rest = [c for c in df.columns if c not in keys and c != ts_col]
-    # Remaining columns break ties deterministically.  Complex types are
-    # compared through their JSON text.
-    tie = []
+    # Rows with the same key and time are ordered by a 64-bit hash of their
+    # remaining columns: deterministic whatever order rows arrive in, and
+    # cheap to compare even when the rows carry long text.  Maps, which the
+    # hash does not accept, are hashed through their JSON text.
+    rest = []
     for field in df.schema.fields:
-        if field.name not in rest:
+        if field.name in keys or field.name == ts_col:
             continue
-        simple = field.dataType.typeName() not in ("struct", "array", "map")
-        c = F.col(field.name) if simple else F.to_json(F.col(field.name))
-        tie.append(c.asc_nulls_first())
-    return first + tie
+        is_map = field.dataType.typeName() == "map"
+        rest.append(F.to_json(F.col(field.name)) if is_map else F.col(field.name))
+    return first + ([F.xxhash64(*rest).asc()] if rest else [])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
