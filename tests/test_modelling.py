@@ -209,3 +209,13 @@ def test_streaming_scoring_laws(spark, sf, scratch_dir):
     assert out.filter(F.col("predicted_risk_label") != (F.col("predicted_risk_score") > 0.7).cast("int")).count() == 0
     again = modelling.streaming_risk_scoring(spark, sf, lake_root=scratch_dir)
     assert again.count() == out.count()
+
+
+@pytest.mark.parametrize("name,floor", [
+    ("train_logistic_risk", 0.6), ("train_random_forest_risk", 0.6),
+    ("train_boosted_trees_risk", 0.6), ("train_svm_risk", 0.55)])
+def test_models_beat_chance_on_the_larger_tables(spark, data_root, name, floor):
+    larger = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(larger):
+        pytest.skip("no sf0.1 tables")
+    assert area_under_roc(getattr(modelling, name)(spark, larger)) > floor
