@@ -31,6 +31,7 @@ OUTPUT_KEYS = ["customer_id", "risk_score_timestamp"]
 
 
 def build_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training rows computed from the cleaned feed snapshots (not stored)."""
     return dataset.training_dataset(
         feeds.customer_versions(spark, source_dir),
         feeds.transaction_versions(spark, source_dir),

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from creditlake.plans import pipeline
+from creditlake.plans import cost, pipeline
 from creditlake.plans.current_state import latest_customer_profile, latest_customer_risk
 
 
@@ -24,3 +24,14 @@ def test_refresh_builds_every_table_and_is_idempotent(spark, tiny, scratch_dir):
     assert predictions.filter(F.col("predicted_risk_score").isNull()).count() == 0
     second = pipeline.refresh(spark, tiny, scratch_dir)
     assert _snapshot(first) == _snapshot(second)
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, scratch_dir, capsys):
+    import os
+
+    from creditlake.__main__ import JOBS, main
+    assert {"clv_segments", "dbu_by_user", "risk_scoring", "incremental_risk_load"} <= set(JOBS)
+    assert main(["list"]) == 0
+    out = os.path.join(scratch_dir, "out")
+    assert main(["run", "dbu_by_user", tiny, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == cost.dbu_by_user(spark, tiny).count()
