@@ -186,12 +186,15 @@ class Lake:
         query: str | None = None,
         output_mode: str = "append",
         available_now: bool = True,
+        every: str = "1 minute",
     ) -> StreamingQuery:
         """Append a stream to ``table`` through a checkpointed file sink.
 
         With ``available_now`` (the default) the query processes what has
         arrived and stops; rerunning it later resumes from the checkpoint
-        without repeating or losing rows.
+        without repeating or losing rows.  Otherwise the query keeps
+        running, starting a micro-batch ``every`` interval, and is returned
+        running.
         """
         writer = (
             stream.writeStream.format("parquet")
@@ -199,8 +202,7 @@ class Lake:
             .option("path", self.append_path(table))
             .option("checkpointLocation", self.checkpoint(query or table))
         )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
         q = writer.start()
         if available_now:
             q.awaitTermination()

@@ -14,7 +14,7 @@ from creditlake.lake import Lake
 from creditlake.operators import cleansing
 from creditlake.sources import risk_pulls
 from creditlake.sources.files import read_table, stream_table, table_path
-from creditlake.sources.messages import decode_messages, stream_message_log
+from creditlake.sources.messages import decode_messages, read_topic, stream_message_log
 from creditlake.sources.score_pages import score_entries
 from creditlake.streaming import alerts, feeds, replay
 
@@ -40,10 +40,25 @@ def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFra
     return decode_messages(read_table(spark, source_dir, "transaction_messages", schemas.MESSAGE_LOG))
 
 
-def historic_transaction_replay(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Replay the stored transaction topic from its first offset into cleaned transactions."""
+def historic_transaction_replay(
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    kafka_servers: str | None = None,
+    topic: str = "transactions",
+) -> DataFrame:
+    """Replay the transaction topic from its first offset into cleaned transactions.
+
+    Reads the stored copy of the topic in ``source_dir``, or the live topic
+    when ``kafka_servers`` is given (needs the Kafka connector).
+    """
     lake = Lake.at(spark, lake_root, "transaction-replay")
-    return replay.replay_transactions(lake, stream_message_log(spark, source_dir))
+    messages = (
+        read_topic(spark, kafka_servers, topic, starting="earliest")
+        if kafka_servers
+        else stream_message_log(spark, source_dir)
+    )
+    return replay.replay_transactions(lake, messages)
 
 
 def historic_score_backfill(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

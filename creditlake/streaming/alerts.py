@@ -31,6 +31,20 @@ def high_risk_alerts(lake: Lake, risk_stream: DataFrame, threshold: float = HIGH
     return lake.snapshot(ALERTS_TABLE, risk_stream.schema)
 
 
+def start_high_risk_alerts(
+    lake: Lake, risk_stream: DataFrame, every: str = "1 minute", threshold: float = HIGH_RISK_THRESHOLD
+):
+    """Keep emitting high-risk alerts as risk rows arrive; returns the running query.
+
+    Same rules as ``high_risk_alerts``, with a micro-batch started ``every``
+    interval instead of a catch-up run.  Stop it with ``query.stop()``; a
+    restart continues from the checkpoint.
+    """
+    prefer_disk_backed_state(lake.spark)
+    alerts = clean_risk_updates(risk_stream).filter(F.col("risk_score") > F.lit(threshold))
+    return lake.append_stream(alerts, ALERTS_TABLE, query=f"{ALERTS_TABLE}.emit", available_now=False, every=every)
+
+
 def daily_user_usage(
     lake: Lake, usage_stream: DataFrame, limit: float = 50.0, delay: str = "1 day"
 ) -> DataFrame:

@@ -276,3 +276,21 @@ def test_replay_keeps_one_row_per_valid_transaction(spark, sf):
                         WHERE amount > 0 AND status IN ('completed', 'pending', 'failed')""")
     assert out.count() == n[0][0]
     assert out.filter((F.col("amount") <= 0) | ~F.col("status").isin("completed", "pending", "failed")).count() == 0
+
+
+def test_continuous_alerts_emit_while_running(spark, scratch_dir):
+    from creditlake.streaming.alerts import ALERTS_TABLE, start_high_risk_alerts
+    landing = os.path.join(scratch_dir, "risk")
+    # Made-up risk observations for the test.
+    spark.createDataFrame([("C1", 0.9, "high", datetime.datetime(2024, 1, 2)), ("C2", 0.7, "high", datetime.datetime(2024, 1, 2)),
+                           ("C1", 0.9, "high", datetime.datetime(2024, 1, 2))], schemas.RISK).write.json(os.path.join(landing, "a"))
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    query = start_high_risk_alerts(lake, spark.readStream.schema(schemas.RISK).json(landing + "/*"), every="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([("C3", 1.25, "HIGH", datetime.datetime(2024, 1, 3))], schemas.RISK) \
+            .write.json(os.path.join(landing, "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.customer_id for r in lake.snapshot(ALERTS_TABLE).collect()) == ["C1", "C3"]
