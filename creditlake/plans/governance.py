@@ -21,9 +21,9 @@ from creditlake.sources.files import read_table
 # Identities on the risk team's allow-list for the customer risk table.
 RISK_TEAM = ["abc.xyz@gmail.com"]
 
-
-def _view_name(base: str) -> str:
-    return f"{base}_{uuid.uuid4().hex[:8]}"
+# Session views the governance jobs publish.
+MASKED_VIEW = "masked_customers"
+FILTERED_RISK_VIEW = "customer_risk_scores_filtered"
 
 
 def masked_customer_view(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -34,13 +34,12 @@ def masked_customer_view(spark: SparkSession, source_dir: str, lake_root: str |
     """
     lake = Lake.at(spark, lake_root, "masked-customers")
     cleaned = lake.replace(feeds.customer_versions(spark, source_dir), "silver.customer_updates")
-    source = _view_name("silver_customer_updates")
+    source = "silver_customer_updates"
     cleaned.createOrReplaceTempView(source)
     mask, _ = register_sql_functions(spark, RISK_TEAM)
     cols = [f"{mask}(email) AS email" if c == "email" else c for c in schemas.names(schemas.CUSTOMER_UPDATE)]
-    view = _view_name("masked_customers")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(cols)} FROM {source}")
-    return spark.table(view)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {MASKED_VIEW} AS SELECT {', '.join(cols)} FROM {source}")
+    return spark.table(MASKED_VIEW)
 
 
 def risk_row_filter_view(
@@ -56,13 +55,14 @@ def risk_row_filter_view(
     at the viewer (default: the session user), never at the rows.
     """
     risk = current_state.latest_customer_risk(spark, source_dir, lake_root)
-    source = _view_name("customer_risk_scores")
+    source = "customer_risk_scores"
     risk.createOrReplaceTempView(source)
+    # Each call gets its own filter function, so a frame returned earlier
+    # keeps the allow-list and viewer it was built with.
     _, row_filter = register_sql_functions(spark, RISK_TEAM if allowed is None else allowed, viewer,
                                            prefix=f"v{uuid.uuid4().hex[:8]}_")
-    view = _view_name("customer_risk_filtered")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM {source} WHERE {row_filter}()")
-    return spark.table(view)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {FILTERED_RISK_VIEW} AS SELECT * FROM {source} WHERE {row_filter}()")
+    return spark.table(FILTERED_RISK_VIEW)
 
 
 def _audit(spark: SparkSession, source_dir: str) -> DataFrame:

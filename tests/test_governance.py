@@ -134,3 +134,10 @@ def test_apply_masks_and_row_filter(spark):
     assert [tuple(r) for r in masked.collect()] == [("***@b.c", 1), (None, 2)]
     assert gov.apply_row_filter(df, viewer_allowed(["u"], "u")).count() == 2
     assert gov.apply_row_filter(df, viewer_allowed(["u"], "v")).count() == 0
+
+
+def test_views_are_published_under_stable_names(spark, sf):
+    governance.masked_customer_view(spark, sf)
+    governance.risk_row_filter_view(spark, sf, allowed=["a@corp.example"], viewer="a@corp.example")
+    assert spark.table(governance.MASKED_VIEW).filter(~F.col("email").startswith("***@")).count() == 0
+    assert spark.sql(f"SELECT count(*) FROM {governance.FILTERED_RISK_VIEW}").first()[0] > 0
