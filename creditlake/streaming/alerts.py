@@ -15,6 +15,7 @@ from creditlake.streaming.feeds import prefer_disk_backed_state
 
 ALERTS_TABLE = "gold.high_risk_alerts"
 USER_DAY_TABLE = "gold.user_daily_usage"
+FINAL_USER_DAY_TABLE = "gold.user_daily_usage_final"
 
 
 def high_risk_alerts(lake: Lake, risk_stream: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
@@ -54,8 +55,9 @@ def daily_user_usage(
     appends the user-days it changed, tagged with its batch id (an
     idempotent write, so a retried batch replaces its own output).  Once the
     stream's event time passes the end of a day plus ``delay`` the day is
-    final: its state is dropped and later rows for it are not counted.  The
-    current table is the newest row per (usage_day, user_name).
+    final: its state is dropped and later rows for it are not counted, and
+    it is appended once to the finalized table.  The current table (the
+    result) is the newest row per (usage_day, user_name).
     """
     path = lake.append_path(USER_DAY_TABLE)
     totals = (
@@ -82,6 +84,10 @@ def daily_user_usage(
         .start()
     )
     query.awaitTermination()
+    # Finalized user-days are also appended, once each, by an append-mode
+    # query over the same aggregation: a day is emitted when the watermark
+    # passes its end, and never changes afterwards.
+    lake.append_stream(totals, FINAL_USER_DAY_TABLE, query=f"{FINAL_USER_DAY_TABLE}.append")
     return current_user_days(lake)
 
 

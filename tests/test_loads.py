@@ -217,6 +217,9 @@ def test_daily_usage_counts_open_days_and_drops_final_ones(spark, scratch_dir):
     # Jan 4 is still open, so both of its rows count, even the one older than the watermark.
     deliver(1, [(at(2, 12), 5.0), (at(4, 8), 7.0), (at(4, 12), 11.0)])
     assert run() == {(1, 1.0), (4, 18.0), (5, 2.0)}
+    from creditlake.streaming.alerts import FINAL_USER_DAY_TABLE
+    final = {(r.usage_day.day, r.total_dbu) for r in lake.snapshot(FINAL_USER_DAY_TABLE).collect()}
+    assert final == {(1, 1.0)}
 
 
 def test_high_risk_alerts_restart_without_repeating(spark, sf, scratch_dir):
