@@ -31,11 +31,14 @@ def compare_models(
     test: DataFrame,
     names: list[str] | None = None,
     experiment: str = "/CustomerRiskModeling",
+    parallel: int | None = None,
 ) -> DataFrame:
     """Fit, evaluate, save and record each model; returns this comparison's runs.
 
     Metrics use each model's own class rule on the test rows.  No winner
-    is chosen.
+    is chosen.  Up to ``parallel`` candidates (default: all) are fitted at
+    once; each caches its training instances, so lower it when the
+    training table is a large share of executor memory.
     """
     spark = lake.spark
 
@@ -51,7 +54,7 @@ def compare_models(
     # The candidates are independent, so their Spark jobs are submitted
     # concurrently and share the cluster instead of queueing one by one.
     chosen = names or list(models.MODELS)
-    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel or len(chosen))) as pool:
         records = list(pool.map(run, chosen))
     runs = spark.createDataFrame(records, RUN_COLUMNS)
     runs.write.mode("append").parquet(lake.append_path(RUNS_TABLE))
