@@ -6,7 +6,10 @@ column, computed in a single pass), and the bucket numbers are bit-
 interleaved into one Z-value.  Range-partitioning on the Z-value and
 sorting within partitions gives files that each cover a narrow range of
 every clustering column, so Parquet min/max statistics let a lookup on any
-of them skip most files.  Rows are never changed, only their placement.
+of them skip most files.  Rows are never changed, only their placement:
+the numbers derived from the clustering columns (for text, its leading
+characters after the prefix every value shares) only decide which file a
+row goes to, and are dropped before writing.
 """
 
 from __future__ import annotations
