@@ -97,6 +97,16 @@ def _convert(value, kind: T.DataType):
     return value
 
 
+def _record_batch(rows: list[tuple], schema: T.StructType):
+    """Rows as one Arrow record batch, so Spark receives them as a column batch."""
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow = to_arrow_schema(schema)
+    columns = list(zip(*rows)) if rows else [[] for _ in schema.fields]
+    return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+
 # -- paged batch source ---------------------------------------------------------
 
 @dataclass
@@ -144,11 +154,15 @@ class PagedApiReader(DataSourceReader):
         return ranges or [PageRange(1, 1)]
 
     def read(self, partition: PageRange):
+        """One Arrow batch per page."""
         fields = [f for f in self.schema.fields if f.name not in ("page", "position")]
         for page in range(partition.start, partition.end):
+            rows = []
             for position, item in enumerate(self._entries(page)):
                 item = item if isinstance(item, dict) else {}
-                yield (page, position, *[_convert(item.get(f.name), f.dataType) for f in fields])
+                rows.append((page, position, *[_convert(item.get(f.name), f.dataType) for f in fields]))
+            if rows:
+                yield _record_batch(rows, self.schema)
 
 
 class PagedApiDataSource(DataSource):
@@ -201,13 +215,17 @@ class ApiChangesReader(DataSourceStreamReader):
         return [CursorRange(start["cursor"], end["cursor"])]
 
     def read(self, partition: CursorRange):
+        """The batch's changes as one Arrow batch."""
+        rows = []
         for record in self._records(partition.start):
             if not isinstance(record, dict):
                 continue
             stamp = record.get(self.cursor_field)
             if not isinstance(stamp, str) or not (partition.start < stamp <= partition.end):
                 continue
-            yield tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields)
+            rows.append(tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields))
+        if rows:
+            yield _record_batch(rows, self.schema)
 
     def commit(self, end: dict) -> None:
         return None
