@@ -297,3 +297,17 @@ def test_continuous_alerts_emit_while_running(spark, scratch_dir):
     finally:
         query.stop()
     assert sorted(r.customer_id for r in lake.snapshot(ALERTS_TABLE).collect()) == ["C1", "C3"]
+
+
+def test_stream_with_kept_inferred_schema(spark, scratch_dir):
+    from creditlake.sources.files import stream_inferred
+    feed = os.path.join(scratch_dir, "feed")
+    # Made-up landed records for the test.
+    spark.createDataFrame([("C1", 0.5)], "customer_id string, risk_score double").write.json(os.path.join(feed, "a"))
+    stream = stream_inferred(spark, feed + "/*", os.path.join(scratch_dir, "schema"))
+    out = os.path.join(scratch_dir, "out")
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r.customer_id, r.risk_score) for r in rows] == [("C1", 0.5)]
