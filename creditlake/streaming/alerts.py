@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from creditlake.functions.labels import HIGH_RISK_THRESHOLD
 from creditlake.functions.money import exact_sum, round_half_up
 from creditlake.functions.time import utc_day
-from creditlake.lake import Lake, path_exists
+from creditlake.lake import Lake
 from creditlake.operators.cleansing import clean_risk_updates
-from creditlake.operators.versions import latest_per_key
+from creditlake.streaming.current_state import merge_batch
 from creditlake.streaming.feeds import prefer_disk_backed_state
 
 ALERTS_TABLE = "gold.high_risk_alerts"
@@ -52,14 +52,13 @@ def daily_user_usage(
     """Maintain per-user daily usage from a usage stream and return the current table.
 
     Usage is summed per (UTC day, user) in event time.  Each micro-batch
-    appends the user-days it changed, tagged with its batch id (an
-    idempotent write, so a retried batch replaces its own output).  Once the
+    merges the user-days it changed into the current table, newest batch
+    winning (an idempotent merge, so a retried batch changes nothing).  Once the
     stream's event time passes the end of a day plus ``delay`` the day is
     final: its state is dropped and later rows for it are not counted, and
     it is appended once to the finalized table.  The current table (the
     result) is the newest row per (usage_day, user_name).
     """
-    path = lake.append_path(USER_DAY_TABLE)
     totals = (
         usage_stream.withWatermark("usage_start_time", delay)
         .groupBy(F.window("usage_start_time", "1 day"), "user_name")
@@ -73,7 +72,9 @@ def daily_user_usage(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # Newer micro-batches win; merging the same batch again changes nothing.
+        versioned = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        merge_batch(lake, USER_DAY_TABLE, versioned, ["usage_day", "user_name"], "batch")
 
     prefer_disk_backed_state(lake.spark)
     query = (
@@ -92,12 +93,7 @@ def daily_user_usage(
 
 
 def current_user_days(lake: Lake) -> DataFrame:
-    """Newest row per (usage_day, user_name) from the appended batches."""
-    spark = lake.spark
-    path = lake.append_path(USER_DAY_TABLE)
-    schema = "usage_day date, user_name string, total_dbu double, over_limit boolean, batch long"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch")
-    rows = spark.read.schema(schema).parquet(path)
-    latest = latest_per_key(rows, ["usage_day", "user_name"], "batch")
-    return latest.select("usage_day", "user_name", "total_dbu", "over_limit")
+    """The current (usage_day, user_name) totals."""
+    if lake.current_path(USER_DAY_TABLE) is None:
+        return lake.spark.createDataFrame([], "usage_day date, user_name string, total_dbu double, over_limit boolean")
+    return lake.read(USER_DAY_TABLE).select("usage_day", "user_name", "total_dbu", "over_limit")
