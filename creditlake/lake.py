@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(for example an HDFS or object-store folder)"
             )
         root = tempfile.mkdtemp(prefix="creditlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
