@@ -17,7 +17,6 @@ from __future__ import annotations
 import functools
 import json
 import re
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,7 +45,7 @@ class MergeAutomaton:
             self.removed.append(second)
             self.since.append(step)
             self.after[first] = len(self.parent) - 1
-        self.arcs = Memo(self._has_arc, 4_000_000)
+        self.arcs = Memo(self._has_arc, 1_000_000)
 
     def _has_arc(self, key: tuple[int, int]) -> bool:
         state, token = key
@@ -84,20 +83,19 @@ class MergeAutomaton:
         return [token for *_, token in path]
 
 
-class Coder:
-    """Text to token ids and back for a BPE vocabulary with word ends, given as JSON."""
+class Encoder:
+    """Text to token ids for a BPE vocabulary with word ends, given as JSON."""
 
     def __init__(self, spec: str):
         model = json.loads(spec)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]]
         self.automaton = MergeAutomaton(model["model"]["vocab"], merges, model["model"]["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.labels = {i: token for token, i in (model["model"]["vocab"] | self.special).items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         splitter = Tokenizer.from_str(spec)
         self.normalize, self.presplit = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
-        self.words = Memo(lambda word: np.array(self.automaton.encode(word), "<i4").tobytes())
-        self.chunks = Memo(self._chunk)
+        self.words = Memo(lambda word: np.array(self.automaton.encode(word), "<i4").tobytes(), 200_000)
+        self.chunks = Memo(self._chunk, 200_000)
 
     def _chunk(self, chunk: str) -> bytes:
         out = []
@@ -113,13 +111,17 @@ class Coder:
         chunks = text.replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<i4")
 
-    def decode(self, ids) -> str:
-        return " ".join(map(self.labels.__getitem__, ids))
+
+@functools.lru_cache(maxsize=2)
+def encoder(spec: str) -> Encoder:
+    return Encoder(spec)
 
 
 @functools.lru_cache(maxsize=2)
-def coder(spec: str) -> Coder:
-    return Coder(spec)
+def labels(spec: str) -> dict[int, str]:
+    """The label that each token id stands for."""
+    model = json.loads(spec)
+    return {i: token for token, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
 
 
 def encode(text: Column, spec: str) -> Column:
@@ -127,7 +129,8 @@ def encode(text: Column, spec: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batch: pd.Series) -> pd.Series:
-        return pd.Series([coder(spec).encode(text or "") for text in batch], dtype=object)
+        encode_text = encoder(spec).encode
+        return pd.Series([encode_text(text or "") for text in batch], dtype=object)
 
     return ids(text)
 
@@ -137,7 +140,8 @@ def decode(ids: Column, spec: str) -> Column:
 
     @F.pandas_udf("string")
     def text(batch: pd.Series) -> pd.Series:
-        return pd.Series([coder(spec).decode(row.tolist()) for row in batch], dtype=object)
+        label = labels(spec).__getitem__
+        return pd.Series([" ".join(map(label, row.tolist())) for row in batch], dtype=object)
 
     return text(ids)
 

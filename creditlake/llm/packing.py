@@ -55,9 +55,9 @@ def cut(text: Column, spec: str, capacity: int = CAPACITY) -> Column:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(batch: pd.Series) -> pd.Series:
-        out = []
+        encode, out = encoding(spec).encode_to_numpy, []
         for text in batch:
-            ids = np.append(encoding(spec).encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
             n = len(ids)
             cuts = [0, *range(n % capacity or capacity, n, capacity), n]
             out.append([

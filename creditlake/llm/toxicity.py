@@ -33,6 +33,8 @@ LOOKALIKES = {
 DISGUISED, REPEATED = math.log(0.05), math.log(0.1)
 #: Longer words are taken as they are: no disguised word has so many characters.
 LONGEST_WORD = 64
+#: The lexicon is learned from so many labelled texts at most, picked by a hash of their ids.
+TRAINING_TEXTS = 50_000
 #: A word marks toxic texts if it is in this many of them, this many standard deviations above
 #: chance and with these odds; the strongest of them make the lexicon.
 MIN_TEXTS, MIN_DEVIATIONS, MIN_ODDS, LEXICON = 5, 5.0, 20.0, 20_000
@@ -182,6 +184,8 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
     apart = held_out(5, HELD_OUT)
     letters = letter_counts(docs)
-    lexicon, base = learn_lexicon(docs.select("doc_id", "text").filter(~apart).join(labels, "doc_id"), letters)
+    # So few ids are broadcast safely, and the texts stay where they are.
+    chosen = labels.filter(~apart & F.col("toxic").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    lexicon, base = learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), letters)
     scored = docs.select("doc_id", apart.alias("held_out"), toxicity(F.col("text"), letters, lexicon, base).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
