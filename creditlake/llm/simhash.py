@@ -69,13 +69,20 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     )
     buckets = stored(variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "buckets")
     members = stored(variants.join(buckets, "key"), "members")
+    # Equal halves share all 32 of their keys, so such a pair counts at bit 0 only; any other
+    # pair counts where its halves differ.  Pairs are verified before they become rows.
     pairs = (
         members.filter(F.col("n") <= SMALL_BUCKET)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("f")).alias("fs"))
-        .select("fs", F.posexplode("fs").alias("at", "a"))
-        .select("a", F.explode(F.expr("slice(fs, at + 2, size(fs))")).alias("b"))
-        .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
+        .select("key", "fs", F.posexplode("fs").alias("at", "a"))
+        .select(
+            "a",
+            F.explode(F.expr(
+                f"filter(slice(fs, at + 2, size(fs)), b -> bit_count(a ^ b) <= {MAX_BITS}"
+                " AND (key & 31 = 0 OR shiftright(a ^ b, int(key & 63)) & 1 = 1))"
+            )).alias("b"),
+        )
     )
     # Equal after leaving out two bits means at most two bits apart, and at most four
     # fingerprints share such a key, so a crowded bucket never yields all its pairs.
