@@ -17,70 +17,77 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditlake.llm.packing import read_vocabulary
-from creditlake.llm.shared import Memo, documents
+from creditlake.llm.shared import Memo, byte_letters, documents
 
 
 class MergeAutomaton:
-    """States are kept as what a gadget changed: the state it copied and the arc it removed."""
+    """The automaton's gadgets, and the arcs that follow from them.
+
+    The state after a token is named by that token.  A merged token's state
+    starts as a copy of its right part's, as it was before the merge.
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        self.ids, self.word_end = vocabulary, word_end
+        self.ids, self.word_end, self.steps = vocabulary, word_end, len(merges)
         self.longest = max(map(len, vocabulary))
-        self.parent, self.removed, self.since = [0], [-1], [-1]
-        self.made, self.left = dict.fromkeys(vocabulary.values(), -1), {}
-        self.after = dict.fromkeys(vocabulary.values(), 0)
+        self.made, self.parts = dict.fromkeys(vocabulary.values(), -1), {}
+        self.removed: dict[tuple[int, int], int] = {}
         for step, (u, v) in enumerate(merges):
             first, second, new = vocabulary[u], vocabulary[v], vocabulary[u + v]
-            self.made[new], self.left[new] = step, first
-            self.after[new] = self.after[second]
-            self.parent.append(self.after[first])
-            self.removed.append(second)
-            self.since.append(step)
-            self.after[first] = len(self.parent) - 1
-        self.arcs = Memo(self._has_arc, 1_000_000)
-
-    def _has_arc(self, key: tuple[int, int]) -> bool:
-        state, token = key
+            self.removed[first, second] = self.made[new] = step
+            self.parts[new] = first, second
+        self.arcs = Memo(self._has_arc, 500_000)
+
+    def _has_arc(self, arc: tuple[int, int]) -> bool:
+        state, token = arc
+        before = self.steps
         while True:
             made = self.made[token]
-            while self.since[state] > made:
-                if self.removed[state] == token:
+            # Was the arc removed after the token was made, here or in a state that this one was copied from?
+            while True:
+                if self.removed.get((state, token), before) < before:
                     return False
-                state = self.parent[state]
+                if self.made[state] <= made:
+                    break
+                before, state = self.made[state], self.parts[state][1]
             if made < 0:
                 return True
-            # A merged token could be read where its left part could at that step.
-            token = self.left[token]
+            # A merged token could be read where its left part could, just after that merge.
+            before, token = made + 1, self.parts[token][0]
 
     def encode(self, word: str) -> list[int]:
         """The labels of the only path that spells ``word``, a string of byte letters."""
-        n, path, state, at = len(word), [], 0, 0
-        whole, dead = word + self.word_end, set()
-        end = n
+        n, whole, ids, arcs = len(word), word + self.word_end, self.ids, self.arcs
+        path: list[tuple[int, int]] = []
+        at, end, last = 0, n, None
         while at < n:
             while end > at:
-                token = self.ids.get(whole[at:] if end == n else word[at:end])
-                if token is not None and end not in dead and self.arcs[state, token]:
+                token = ids.get(whole[at:] if end == n else word[at:end])
+                if token is not None and (last is None or arcs[last, token]):
                     break
                 end -= 1
             if end > at:
-                path.append((at, end, state, token))
-                state, at, end = self.after[token], end, min(n, end + self.longest)
+                path.append((at, token))
+                last, at, end = token, end, min(n, end + self.longest)
+            elif path:
+                # No arc leads on from here: try a shorter token for the last one.
+                end = at - 1
+                at, _ = path.pop()
+                last = path[-1][1] if path else None
             else:
-                # No arc leads on from here, whichever way it was reached with this last token.
-                if not path:
-                    raise ValueError(f"no path spells {word!r}")
-                at, end, state, _ = path.pop()
-                end -= 1
-        return [token for *_, token in path]
+                raise ValueError(f"no path spells {word!r}")
+        return [token for _, token in path]
 
 
 class Encoder:
@@ -94,22 +101,32 @@ class Encoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         splitter = Tokenizer.from_str(spec)
         self.normalize, self.presplit = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
-        self.words = Memo(lambda word: np.array(self.automaton.encode(word), "<i4").tobytes(), 200_000)
-        self.chunks = Memo(self._chunk, 200_000)
+        self.find_words = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.chunks = Memo(self._chunk, 500_000)
+
+    def _words(self, part: str) -> list[str]:
+        """Lower-case words as byte letters."""
+        if part.isprintable() and max(part) < "\u0250":
+            # Latin letters need no normal form; the vocabulary's own pattern splits them.
+            found = self.find_words(part.lower())
+            return found if part.isascii() else [w.encode().decode("latin-1").translate(self.letters) for w in found]
+        return [word for word, _ in self.presplit(self.normalize(part))]
 
     def _chunk(self, chunk: str) -> bytes:
-        out = []
-        for part in self.split_special(chunk):
+        ids: list[int] = []
+        for part in self.split_special(chunk) if "<|" in chunk else [chunk]:
             if part in self.special:
-                out.append(np.array([self.special[part]], "<i4").tobytes())
+                ids.append(self.special[part])
             elif part:
-                out += [self.words[word] for word, _ in self.presplit(self.normalize(part))]
-        return b"".join(out)
+                for word in self._words(part):
+                    ids += self.automaton.encode(word)
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         # Words never span white space, so each run between blanks is encoded alone, and once.
         chunks = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), "<i4")
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32)
 
 
 @functools.lru_cache(maxsize=2)
@@ -124,35 +141,33 @@ def labels(spec: str) -> dict[int, str]:
     return {i: token for token, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
 
 
-def encode(text: Column, spec: str) -> Column:
-    """Token ids of a text column; a null text is an empty one and has none."""
-
-    @F.pandas_udf("array<int>")
-    def ids(batch: pd.Series) -> pd.Series:
-        encode_text = encoder(spec).encode
-        return pd.Series([encode_text(text or "") for text in batch], dtype=object)
-
-    return ids(text)
-
+def encode_and_decode(texts: DataFrame, spec: str) -> DataFrame:
+    """(doc_id, ids, decoded) for (doc_id, text): token ids, and the text that they stand for.
 
-def decode(ids: Column, spec: str) -> Column:
-    """The text that token ids stand for: their labels, a blank between any two."""
+    Decoding emits the ids' labels, a blank between any two.  A null text is an
+    empty one and has no ids.
+    """
 
-    @F.pandas_udf("string")
-    def text(batch: pd.Series) -> pd.Series:
-        label = labels(spec).__getitem__
-        return pd.Series([" ".join(map(label, row.tolist())) for row in batch], dtype=object)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode, label = encoder(spec).encode, labels(spec).__getitem__
+        for batch in batches:
+            # Ids and decoded text take several times the room of the text, so they leave in small parts.
+            for start in range(0, len(batch), 200):
+                part = batch.iloc[start : start + 200]
+                ids = [encode(text or "") for text in part["text"]]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [" ".join(map(label, row.tolist())) for row in ids],
+                })
 
-    return text(ids)
+    return texts.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    spec = read_vocabulary("word_bpe_49k.json")
-    ids = documents(spark, source_dir).select("doc_id", encode(F.col("text"), spec).alias("ids"))
-    return ids.select(
+    coded = encode_and_decode(documents(spark, source_dir), read_vocabulary("word_bpe_49k.json"))
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), spec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -31,16 +31,16 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument; emptied when it holds ``limit`` entries."""
+    """Results of ``compute`` by argument; keeps the first ``limit``, which hold the most common arguments."""
 
     def __init__(self, compute, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(self) < self.limit:
+            self[key] = value
         return value
 
 
