@@ -59,7 +59,9 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
 
 def near_pairs(prints: DataFrame) -> DataFrame:
     """All pairs (a, b), a < b, of distinct fingerprints ``f`` within two differing bits."""
-    variants = prints.select("f", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
+    # Each fingerprint becomes 64 rows, so they are dealt over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks, "f").select("f", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
         "f",
         # A half without bit i % 32, tagged with which half and which bit.
         F.expr(
@@ -134,6 +136,9 @@ def keep_first_of_each(docs: DataFrame) -> DataFrame:
 
     Of repeated rows with that id, one stays; rows without an id are kept.
     """
-    found = near_duplicates(docs)
-    firsts = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id IS NULL"))
+    found = stored(near_duplicates(docs).filter("doc_id IS NOT NULL"), "found")
+    # Both lists are far shorter than the documents, whose texts then need no shuffle while the lists are small.
+    later = stored(found.filter("doc_id <> component_id").select("doc_id").distinct(), "later")
+    twice = stored(found.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "twice")
+    once = docs.join(later, "doc_id", "left_anti").join(twice, "doc_id", "left_anti")
+    return once.union(docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
