@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlake.lake import checkpoint_root
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python 500 rows at a time: texts are long, and several workers share an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents table, for jobs that read its texts in Python."""
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
