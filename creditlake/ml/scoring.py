@@ -5,12 +5,13 @@ from other libraries that expose ``predict_proba``: the model is broadcast
 once and applied to Arrow batches by a vectorised pandas UDF.
 """
 
-from __future__ import annotations
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import PandasUDFType
 
 from creditlake.functions.labels import HIGH_RISK_THRESHOLD, threshold_label
 from creditlake.ml.models import positive_probability
@@ -30,23 +31,21 @@ def score(rows: DataFrame, model: PipelineModel, threshold: float = HIGH_RISK_TH
     ).withColumn("predicted_risk_label", threshold_label("predicted_risk_score", threshold))
 
 
-def probability_udf(spark: SparkSession, model) -> "callable":
-    """A vectorised UDF ``f(*feature_columns) -> double`` from ``model.predict_proba``.
+def probability_udf(spark: SparkSession, model) -> Callable[..., Column]:
+    """A function of feature columns that gives the model's probability of high risk.
 
-    The model is broadcast to executors once; each Arrow batch becomes one
-    ``predict_proba`` call.
+    ``model`` has ``predict_proba``, as classifiers of many Python libraries
+    do.  A task unpacks it once and then feeds it batch after batch.
     """
-    import pandas as pd
+    packed = spark.sparkContext.broadcast(model)
 
-    shared = spark.sparkContext.broadcast(model)
+    @F.pandas_udf("double")
+    def high_risk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        classifier = packed.value
+        for features in batches:
+            yield pd.Series(classifier.predict_proba(np.column_stack(features))[:, 1])
 
-    def predict(*cols):
-        frame = pd.concat(cols, axis=1)
-        return pd.Series(shared.value.predict_proba(frame.to_numpy())[:, 1])
-
-    # Variadic columns cannot be declared with type hints, so the scalar
-    # (series-to-series) kind is named explicitly.
-    return F.pandas_udf(predict, "double", PandasUDFType.SCALAR)
+    return high_risk
 
 
 def with_udf_score(rows: DataFrame, udf, features: list[str], threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:

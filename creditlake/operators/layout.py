@@ -1,96 +1,23 @@
-"""Multi-column clustering of table files (Z-order) for data skipping.
-
-Each clustering column is mapped to an order-preserving number, cut into
-``2**bits`` buckets at approximate quantiles (one mergeable sketch per
-column, computed in a single pass), and the bucket numbers are bit-
-interleaved into one Z-value.  Range-partitioning on the Z-value and
-sorting within partitions gives files that each cover a narrow range of
-every clustering column, so Parquet min/max statistics let a lookup on any
-of them skip most files.  Rows are never changed, only their placement:
-the numbers derived from the clustering columns (for text, its leading
-characters after the prefix every value shares) only decide which file a
-row goes to, and are dropped before writing.
+"""Arrange a table's files so that readers can skip most of them.
+
+Rows are range-partitioned on the full values of the clustering columns, in
+order.  With few distinct values in the leading column, such as a label, each
+file holds one of them and a narrow range of the next column, so Parquet's
+minima and maxima let a lookup on either skip most files.  A hash of the row
+comes last, so that rows with equal clustering values can spread over several
+files.  Rows are never changed, only their placement.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_PREFIX_CHARS = 7  # characters of a string, after the shared prefix, that order its proxy
-
-
-def _numeric_proxy(df: DataFrame, name: str) -> Column:
-    """An order-preserving double for a column of any orderable type."""
-    kind = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(kind, (T.StringType,)):
-        bounds = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
-        lo, hi = bounds.lo or "", bounds.hi or ""
-        shared = 0
-        while shared < min(len(lo), len(hi)) and lo[shared] == hi[shared]:
-            shared += 1
-        # Every value lies between min and max, so all share their common
-        # prefix; the next characters' UTF-8 bytes, read as a number, keep
-        # the string order.
-        tail = F.substring(c, shared + 1, _PREFIX_CHARS)
-        digits = F.rpad(F.substring(F.hex(tail), 1, 2 * _PREFIX_CHARS), 2 * _PREFIX_CHARS, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    if isinstance(kind, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(kind, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(kind, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
-
-def zorder(df: DataFrame, cols: list[str], bits: int = 8, accuracy: int = 10_000) -> DataFrame:
-    """``df`` plus ``_zorder``, a Z-value over ``cols`` (helper columns dropped)."""
-    proxies = {c: f"_zp_{i}" for i, c in enumerate(cols)}
-    with_proxy = df.select("*", *[_numeric_proxy(df, c).alias(p) for c, p in proxies.items()])
-    # Nulls sort first, below every real value.
-    with_proxy = with_proxy.select(
-        *df.columns, *[F.coalesce(F.col(p), F.lit(float("-inf"))).alias(p) for p in proxies.values()]
-    )
-    levels = 2**bits
-    quantiles = [i / levels for i in range(1, levels)]
-    cuts = with_proxy.agg(
-        *[F.percentile_approx(p, quantiles, accuracy).alias(p) for p in proxies.values()]
-    ).first()
-    z = F.lit(0).cast("long")
-    bucketed = with_proxy
-    for i, p in enumerate(proxies.values()):
-        splits = sorted({float(v) for v in (cuts[p] or []) if v is not None and v != float("-inf")})
-        splits = [float("-inf")] + splits + [float("inf")]
-        if len(splits) < 3:
-            splits = [float("-inf"), 0.0, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=p, outputCol=f"{p}_b", handleInvalid="keep").transform(bucketed)
-        # Spread the buckets over the whole bit range, so a column with few
-        # distinct values still decides the high bits of the Z-value.
-        n_buckets = len(splits) - 1
-        b = F.floor(F.col(f"{p}_b") * F.lit(levels) / F.lit(n_buckets)).cast("long")
-        # Within each bit position, earlier columns take the more significant bit.
-        for bit in range(bits):
-            position = bit * len(cols) + (len(cols) - 1 - i)
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), position))
-    return bucketed.select(*df.columns, z.alias("_zorder"))
-
-
-ROWS_PER_FILE = 2_000_000
 
 
-def clustered(
-    df: DataFrame, cols: list[str], files: int | None = None, bits: int = 8, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Rows of ``df`` arranged into ``files`` partitions clustered on ``cols``.
+def clustered(df: DataFrame, cols: list[str], files: int | None = None) -> DataFrame:
+    """Rows of ``df`` in ``files`` partitions clustered on ``cols``, fewest distinct values first.
 
-    Without ``files`` the count follows the data: one file per
-    ``rows_per_file`` rows, so a small table does not become many tiny files
-    and a large one does not become a few huge ones.
+    Without ``files``, there are as many as the session has shuffle partitions.
     """
-    n = files or max(1, -(-df.count() // rows_per_file))
-    z = zorder(df, cols, bits)
-    return z.repartitionByRange(n, "_zorder").sortWithinPartitions("_zorder").drop("_zorder")
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols, F.xxhash64(*df.columns)).sortWithinPartitions(*cols)

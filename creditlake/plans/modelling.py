@@ -46,11 +46,8 @@ def risk_training_dataset(spark: SparkSession, source_dir: str, lake_root: str |
 
 
 def _split_table(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
-    """The stored training rows with their split, written once per lake."""
-    if lake.current_path(SPLIT_TABLE):
-        return lake.read(SPLIT_TABLE)
-    training = lake.read(TRAINING_TABLE) if lake.current_path(TRAINING_TABLE) else build_training(spark, source_dir)
-    return lake.replace(dataset.train_test_split(training), SPLIT_TABLE)
+    """The current training rows with their split, stored so that a fit reads them once."""
+    return lake.replace(dataset.train_test_split(build_training(spark, source_dir)), SPLIT_TABLE)
 
 
 def risk_train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,8 +158,7 @@ def scored_predictions(spark: SparkSession, source_dir: str, lake: Lake | None =
     """Every training row scored by the production model (not yet stored)."""
     lake = lake or Lake.fresh(spark, "scoring")
     model = production_model(spark, source_dir)
-    training = lake.read(TRAINING_TABLE) if lake.current_path(TRAINING_TABLE) else \
-        lake.replace(build_training(spark, source_dir), TRAINING_TABLE)
+    training = lake.replace(build_training(spark, source_dir), TRAINING_TABLE)
     return scoring.score(training, model)
 
 
@@ -186,8 +182,7 @@ def cluster_predictions(lake: Lake, files: int | None = None) -> DataFrame:
 def cluster_risk_predictions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Cluster a freshly published predictions table (rows unchanged)."""
     lake = Lake.at(spark, lake_root, "clustering")
-    if not lake.current_path(PREDICTIONS_TABLE):
-        lake.replace(scored_predictions(spark, source_dir, lake), PREDICTIONS_TABLE)
+    lake.replace(scored_predictions(spark, source_dir, lake), PREDICTIONS_TABLE)
     return cluster_predictions(lake)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,19 @@ def decode_messages(messages: DataFrame, schema: T.StructType = schemas.TRANSACT
     amount written as quoted text) is null while the others keep their
     values.  Unknown fields are ignored and text is kept as sent.
     """
-    # Spark's default timestamp parsing accepts every ISO-8601 form (any
-    # fraction length, 'Z' or an offset), so no pattern is pinned here.
-    parsed = F.from_json(F.col("value").cast("string"), schema, {"mode": "PERMISSIVE"})
-    return messages.select(
-        "partition", "offset", parsed.alias("_msg")
-    ).select("partition", "offset", *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields])
+    text = F.col("value").cast("string")
+    # Wrapped in an array with a mark behind it, a value with anything after its object no longer parses
+    # to exactly two elements.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
+    only = (F.try_variant_get(whole, "$[1]", "int") == 1) & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    checked = messages.select("partition", "offset", F.when(only, whole).alias("_whole"), F.when(only, parsed).alias("_msg"))
+    return checked.select("partition", "offset", *[_of_kind(f).alias(f.name) for f in schema.fields])
+
+
+def _of_kind(field: T.StructField) -> Column:
+    """A decoded field, or null if its JSON value is not a number, or not text, as its type asks."""
+    kind = F.schema_of_variant(F.try_variant_get("_whole", f"$[0].{field.name}", "variant"))
+    numeric = isinstance(field.dataType, T.NumericType)
+    right = kind.rlike("^(BIGINT|DECIMAL.*|DOUBLE)$") if numeric else kind == "STRING"
+    return F.when(right, F.col(f"_msg.{field.name}"))

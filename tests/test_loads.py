@@ -311,3 +311,18 @@ def test_stream_with_kept_inferred_schema(spark, scratch_dir):
     q.awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert [(r.customer_id, r.risk_score) for r in rows] == [("C1", 0.5)]
+
+
+def test_decoding_rejects_trailing_text_and_wrong_kinds(spark):
+    # Made-up messages: one whole, the others not one complete object or with values of the wrong kind.
+    whole = '{"transaction_id": "T1", "amount": 2.5, "timestamp": "2023-01-01T00:00:00Z", "other": 1}'
+    values = [whole, whole + " trailing", whole + whole, whole + "," + whole, "[1]", None,
+              '{"transaction_id": 123, "amount": "NaN", "timestamp": 5, "status": "ok"}']
+    frame = spark.createDataFrame([(0, i, None if v is None else v.encode()) for i, v in enumerate(values)],
+                                  "partition int, offset long, value binary")
+    rows = {r["offset"]: r for r in decode_messages(frame).collect()}
+    assert (rows[0]["transaction_id"], rows[0]["amount"]) == ("T1", 2.5) and rows[0]["timestamp"] is not None
+    for i in range(1, 6):
+        assert set(rows[i][2:]) == {None}
+    assert rows[6]["status"] == "ok"
+    assert rows[6]["transaction_id"] is rows[6]["amount"] is rows[6]["timestamp"] is None

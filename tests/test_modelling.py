@@ -219,3 +219,9 @@ def test_models_beat_chance_on_the_larger_tables(spark, data_root, name, floor):
     if not os.path.isdir(larger):
         pytest.skip("no sf0.1 tables")
     assert area_under_roc(getattr(modelling, name)(spark, larger)) > floor
+
+
+def test_kept_lake_follows_new_rows(spark, tiny, sf, scratch_dir):
+    first = modelling.risk_feature_matrix(spark, tiny, lake_root=scratch_dir).count()
+    second = modelling.risk_feature_matrix(spark, sf, lake_root=scratch_dir).count()
+    assert first < second == modelling.risk_feature_matrix(spark, sf).count()
