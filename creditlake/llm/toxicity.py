@@ -43,6 +43,9 @@ HELD_OUT = 0
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_]\S(?!\S|$)){2,}[ .\-_]\S(?!\S)")
 _EDGES = ".,;:?\"'()[]{}<>&#%"
+_TRIPLE = re.compile(r"(.)\1\1")
+#: Distinct words that a task gathers before it counts their letters.
+WORDS_AT_ONCE = 300_000
 
 
 class LetterModel:
@@ -60,7 +63,25 @@ class LetterModel:
 
 def plain(word: str) -> bool:
     """Whether a word has one reading only: letters, none three times in a row."""
-    return word.isalpha() and not any(a == b == c for a, b, c in zip(word, word[1:], word[2:]))
+    return word.isalpha() and not _TRIPLE.search(word)
+
+
+def three_grams(words: dict[str, int]) -> pd.DataFrame:
+    """(gram, n): how often each three-gram occurs in the plain ones of counted words, ends marked."""
+    counted = [(f"^^{core}$", n) for word, n in words.items() if plain(core := word.strip(_EDGES))]
+    letters = np.frombuffer("".join(word for word, _ in counted).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.array([len(word) for word, _ in counted], np.int64)
+    times = np.repeat(np.array([n for _, n in counted], np.int64), sizes)
+    # A code point has at most 21 bits, so three of them fit one number; no gram goes on past a word's end.
+    codes = letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:]
+    inside = (letters[:-2] != ord("$")) & (letters[1:-1] != ord("$"))
+    grams, place = np.unique(codes[inside], return_inverse=True)
+    totals = np.zeros(len(grams), np.int64)
+    np.add.at(totals, place, times[:-2][inside])
+    low = (1 << 21) - 1
+    return pd.DataFrame({
+        "gram": pd.Series([chr(g >> 42) + chr(g >> 21 & low) + chr(g & low) for g in grams.tolist()], dtype="object"), "n": totals,
+    })
 
 
 def restore(word: str, model: LetterModel) -> str:
@@ -110,17 +131,14 @@ def letter_counts(docs: DataFrame) -> dict[str, int]:
     """
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
         for batch in batches:
-            seen, grams = Counter(), Counter()
             for text in batch["text"]:
                 seen.update((text or "").lower().split())
-            for word, n in seen.items():
-                word = word.strip(_EDGES)
-                if plain(word):
-                    word = f"^^{word}$"
-                    for gram in map("".join, zip(word, word[1:], word[2:])):
-                        grams[gram] += n
-            yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())}).astype({"gram": "object", "n": "int64"})
+            if len(seen) >= WORDS_AT_ONCE:
+                yield three_grams(seen)
+                seen.clear()
+        yield three_grams(seen)
 
     counts = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     all_grams = counts.agg(F.sum("n")).first()[0] or 0
