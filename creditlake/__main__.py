@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from creditlake.plans import clv, cost, current_state, governance, loads, modelling, pipeline
+from creditlake.plans import clv, cost, current_state, customer_history, governance, loads, modelling, pipeline
 
 JOBS = {
     name: fn
-    for module in (cost, clv, current_state, governance, loads, modelling)
+    for module in (cost, clv, current_state, customer_history, governance, loads, modelling)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]

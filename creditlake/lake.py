@@ -12,8 +12,8 @@ Two kinds of table are supported:
   a fixed path.  Its ``_spark_metadata`` log makes the table readable both as
   a snapshot and as a stream by a downstream query.
 * **Replaced tables** (``replace``): each write goes to a new version folder;
-  the table's ``_CURRENT`` pointer moves to it only after the write has
-  committed.  Readers never see a half-written table and a failed rewrite
+  a new, numbered ``_CURRENT`` file names it only after the write has
+  committed, and the highest number counts.  Readers never see a half-written table and a failed rewrite
   leaves the previous version in place.
 """
 
@@ -61,23 +61,39 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def _newest(fs, jpath):
+    """The numbered file that holds the current text of ``jpath``, and its number; (None, 0) if there is none."""
+    folder, prefix = jpath.getParent(), jpath.getName() + "."
+    found = (None, 0)
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = status.getPath().getName()
+        number = name.removeprefix(prefix)
+        if name.startswith(prefix) and number.isdigit() and int(number) > found[1]:
+            found = status.getPath(), int(number)
+    return found
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    # Each text is a new file with the next number and appears whole, by a rename.  Nothing is
+    # deleted, so a crash at any moment leaves the old text or the new one.
     fs, jpath = _hadoop_fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex)
-    out = fs.create(tmp, True)
+    draft = jpath.suffix("-" + uuid.uuid4().hex)
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    number = _newest(fs, jpath)[1] + 1
+    if not fs.rename(draft, jpath.suffix(f".{number}")):
+        raise RuntimeError(f"{path} was changed by another job at the same time")
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+    newest = _newest(fs, jpath)[0]
+    if newest is None and not fs.exists(jpath):
         return None
+    jpath = newest or jpath
     stream = fs.open(jpath)
     try:
         reader = spark._jvm.java.io.BufferedReader(
@@ -222,7 +238,7 @@ class Lake:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small text file on any Hadoop file system."""
+    """Replace a small text on any Hadoop file system; readers see the old text or the new one."""
     _write_text(spark, path, text)
 
 

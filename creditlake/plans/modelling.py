@@ -13,13 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake import __version__, schemas
+from creditlake import __version__
 from creditlake.lake import Lake, checkpoint_root
 from creditlake.ml import dataset, features, models, registry, scoring
 from creditlake.operators.layout import clustered
-from creditlake.plans import feeds
-from creditlake.sources.files import stream_table
-from creditlake.streaming.scoring import score_risk_stream
+from creditlake.plans import feeds, loads
+from creditlake.streaming.scoring import score_changed_customers
 
 EXPERIMENT = "/CustomerRiskModeling"
 MODEL_NAME = "customer_risk_classifier"
@@ -186,16 +185,31 @@ def cluster_risk_predictions(spark: SparkSession, source_dir: str, lake_root: st
     return cluster_predictions(lake)
 
 
+def risk_model_promotion(
+    spark: SparkSession, source_dir: str, model: str | None = None, lake_root: str | None = None
+) -> DataFrame:
+    """Compare the models and put one into production: ``model``, or the one with the highest f1_score.
+
+    A name that was not compared is an error and leaves the stages as they were.
+    """
+    runs = risk_model_comparison(spark, source_dir, lake_root).orderBy(F.desc("f1_score"), "model").collect()
+    chosen = next((run for run in runs if model in (None, run.model)), None)
+    if chosen is None:
+        raise ValueError(f"no compared model is named {model!r}")
+    registry.promote(registry_lake(spark, source_dir), MODEL_NAME, "Production", chosen.model_path)
+    return spark.createDataFrame(
+        [(MODEL_NAME, run.model, run.f1_score, run.model_path, "Production" if run is chosen else None) for run in runs],
+        "registered_model string, model string, f1_score double, model_path string, stage string",
+    )
+
+
 def streaming_risk_scoring(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Score customers as new risk observations arrive (see ``streaming.scoring``)."""
+    """Load newly landed profiles, transactions and risk scores, and score the customers they concern."""
     lake = Lake.at(spark, lake_root, "streaming-scoring")
     model = production_model(spark, source_dir)
-    stream = stream_table(spark, source_dir, "risk_scores", schemas.RISK)
-    return score_risk_stream(
-        lake, stream, model,
-        customers=lambda: feeds.customer_versions(spark, source_dir),
-        transactions=lambda: feeds.transaction_versions(spark, source_dir),
-    )
+    for load in (loads.incremental_customer_load, loads.incremental_transaction_load, loads.incremental_risk_load):
+        load(spark, source_dir, lake.root)
+    return score_changed_customers(lake, model)
 
 
 # Reference SQL (DuckDB dialect) for the training table, its split and the

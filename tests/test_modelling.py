@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -5,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlake.lake import Lake
-from creditlake.ml import dataset
+from creditlake.ml import dataset, registry
 from creditlake.ml.evaluation import area_under_roc, classification_metrics
 from creditlake.ml.scoring import probability_udf, with_udf_score
 from creditlake.operators.layout import clustered
-from creditlake.plans import modelling
+from creditlake.plans import feeds, modelling
+from creditlake.streaming.feeds import CUSTOMERS, RISK, TRANSACTIONS, load_feed
+from creditlake.streaming.scoring import score_changed_customers
 from tests.oracle import duck
 
 TRAINING_SQL = modelling.TRAIN_TEST_SPLIT_SQL
@@ -204,13 +207,58 @@ def test_comparison_metrics_follow_from_saved_models(spark, sf, scratch_dir):
 
 def test_streaming_scoring_laws(spark, sf, scratch_dir):
     out = modelling.streaming_risk_scoring(spark, sf, lake_root=scratch_dir)
-    assert out.count() == modelling.build_training(spark, sf).count()
+    versions = feeds.customer_versions(spark, sf)
+    assert out.count() >= versions.select("customer_id").distinct().count() == out.select("customer_id").distinct().count()
     assert out.filter((F.col("predicted_risk_score") < 0) | (F.col("predicted_risk_score") > 1)).count() == 0
     assert out.filter(F.col("predicted_risk_label") != (F.col("predicted_risk_score") > 0.7).cast("int")).count() == 0
+    last = out.groupBy("customer_id").agg(F.max_by("txn_count", "scored_batch").alias("n"))
+    counts = feeds.transaction_versions(spark, sf).groupBy("customer_id").count()
+    assert last.join(counts, "customer_id").filter("n <> count").count() == 0
     again = modelling.streaming_risk_scoring(spark, sf, lake_root=scratch_dir)
     assert again.count() == out.count()
 
 
+def test_a_new_transaction_alone_gives_a_new_score(spark, sf, scratch_dir):
+    model, lake = modelling.production_model(spark, sf), Lake(spark, scratch_dir)
+
+    def land(feed, row):
+        spark.createDataFrame([row], "customer_id string, transaction_id string, amount double, gender string, age int, "
+                              "risk_score double, at timestamp").withColumns(
+            {c: F.col("at") for c in ("last_updated_at", "timestamp", "risk_score_timestamp")}
+        ).write.mode("append").json(f"{scratch_dir}/in/{feed.name}")
+        load_feed(spark, lake, feed, f"{scratch_dir}/in/{feed.name}")
+
+    day = lambda n: datetime.datetime(2024, 1, n)
+    land(CUSTOMERS, ("a", None, None, "F", 40, None, day(1)))
+    land(RISK, ("a", None, None, None, None, 0.4, day(1)))
+    land(TRANSACTIONS, ("a", "t1", 10.0, None, None, None, day(1)))
+    first = score_changed_customers(lake, model).collect()
+    assert [(r.customer_id, r.age, r.txn_count, r.avg_txn_amount, r.risk_score) for r in first] == [("a", 40, 1, 10.0, 0.4)]
+    land(TRANSACTIONS, ("a", "t2", 30.0, None, None, None, day(2)))
+    both = score_changed_customers(lake, model).orderBy("scored_batch").collect()
+    assert [(r.txn_count, r.avg_txn_amount, r.max_txn_amount) for r in both] == [(1, 10.0, 10.0), (2, 20.0, 30.0)]
+
+
+def test_promoted_model_scores(spark, tiny, scratch_dir):
+    stages = modelling.risk_model_promotion(spark, tiny, model="RandomForest", lake_root=scratch_dir).collect()
+    assert [r.model for r in stages if r.stage] == ["RandomForest"] and len(stages) == 5
+    with pytest.raises(ValueError):
+        modelling.risk_model_promotion(spark, tiny, model="Oracle", lake_root=scratch_dir)
+    path = next(r.model_path for r in stages if r.stage)
+    assert registry.stage_path(modelling.registry_lake(spark, tiny), modelling.MODEL_NAME, "Production") == path
+
+
+def test_crash_while_switching_versions_keeps_the_table(spark, scratch_dir, monkeypatch):
+    table = Lake(spark, scratch_dir)
+    table.replace(spark.range(3), "gold.kept")
+    with monkeypatch.context() as broken:
+        broken.setattr("creditlake.lake._newest", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.replace(spark.range(5), "gold.kept")
+    assert table.read("gold.kept").count() == 3
+    assert table.replace(spark.range(7), "gold.kept").count() == 7
+
+
 @pytest.mark.parametrize("name,floor", [
     ("train_logistic_risk", 0.6), ("train_random_forest_risk", 0.6),
     ("train_boosted_trees_risk", 0.6), ("train_svm_risk", 0.55)])
