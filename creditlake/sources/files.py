@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlake.lake import path_exists, read_text, write_text
+from creditlake.lake import read_text, write_text
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -87,8 +87,9 @@ def infer_schema(spark: SparkSession, path: str, schema_location: str, fmt: str
     become ``bigint``, other numbers ``double``, ISO-8601 text ``timestamp``.
     """
     stored_at = posixpath.join(schema_location, "schema.json")
-    if path_exists(spark, stored_at):
-        return T.StructType.fromJson(json.loads(read_text(spark, stored_at)))
+    stored = read_text(spark, stored_at)
+    if stored is not None:
+        return T.StructType.fromJson(json.loads(stored))
     inferred = (
         spark.read.format(fmt)
         .option("inferTimestamp", "true")
