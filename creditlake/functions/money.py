@@ -15,9 +15,10 @@ EXACT = f"decimal(38,{SCALE})"
 
 
 def exact_sum(col: str | Column) -> Column:
-    """Order-independent sum of a double column, as ``decimal(38, 8)``."""
+    """Order-independent sum of a double column, as ``decimal(38, 8)``; infinity and NaN are errors."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT))
+    countable = c.isNull() | (F.abs(c) < F.lit(float("inf")))
+    return F.sum(F.when(countable, c.cast(EXACT)).otherwise(F.raise_error(F.lit("an amount to be summed is not finite"))))
 
 
 def round_half_up(value: Column, digits: int = 2) -> Column:

@@ -21,12 +21,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _POINTER = "_CURRENT"
+# Versions of a table that one run leaves in place: the current one, and the one that earlier frames may still read.
+_KEPT_VERSIONS = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -120,6 +122,7 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _written: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "run") -> "Lake":
@@ -151,6 +154,10 @@ class Lake:
             return None
         return f"{self.table_dir(table)}/{pointer.strip()}"
 
+    def has(self, table: str) -> bool:
+        """Whether ``table`` is stored here, replaced or appended to."""
+        return self.current_path(table) is not None or path_exists(self.spark, self.append_path(table))
+
     def replace(
         self,
         df: DataFrame,
@@ -163,7 +170,9 @@ class Lake:
         """Write ``df`` as the new version of ``table`` and return it as read back.
 
         Data and schema are both replaced.  The pointer moves only after the
-        write job has committed, so a failure keeps the old version.
+        write job has committed, so a failure keeps the old version.  When one
+        run replaces a table many times, as streams do, it deletes the versions
+        that it wrote itself, except for the last two.
         """
         version = f"v-{uuid.uuid4().hex[:16]}"
         target = f"{self.table_dir(table)}/{version}"
@@ -176,8 +185,30 @@ class Lake:
         if comment is not None:
             _write_text(self.spark, f"{target}/_COMMENT", comment)
         _write_text(self.spark, f"{self.table_dir(table)}/{_POINTER}", version)
+        written = self._written.setdefault(table, [])
+        written.append(target)
+        while len(written) > _KEPT_VERSIONS:
+            fs, superseded = _hadoop_fs(self.spark, written.pop(0))
+            fs.delete(superseded, True)
         return self.read(table, fmt=fmt, schema=df.schema)
 
+    def publish(self, table: str) -> DataFrame:
+        """Name the current version of ``table`` in the session's catalog, with its comment.
+
+        ``gold.scores`` can then be queried in SQL.  Publishing again moves the
+        name to the newest version.  A name that belongs to a managed table or a
+        view is left alone and raises an error.
+        """
+        catalog, database = self.spark.catalog, table.split(".")[0]
+        folder = f"{self.root}/catalog/{database}".replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is already the name of something that this lake did not publish")
+            self.spark.sql(f"DROP TABLE {table}")
+        catalog.createTable(table, path=self.current_path(table), source="parquet", description=self.comment(table) or "")
+        return self.spark.table(table)
+
     def comment(self, table: str) -> str | None:
         path = self.current_path(table)
         return None if path is None else _read_text(self.spark, f"{path}/_COMMENT")

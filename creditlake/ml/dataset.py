@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.labels import training_label
 from creditlake.functions.money import exact_sum
-from creditlake.operators.joins import replicate_join
 
 TRAINING_COLUMNS = [
     "customer_id", "gender", "age", "txn_count", "avg_txn_amount", "max_txn_amount",
@@ -43,10 +42,10 @@ def training_dataset(customers: DataFrame, transactions: DataFrame, risks: DataF
     scored = risks.filter(F.col("risk_score").isNotNull()).select(
         "customer_id", "risk_score", "risk_category", "risk_score_timestamp"
     )
-    profiles = customers.select("customer_id", "gender", "age").join(feats, "customer_id", "left")
-    # Every profile version pairs with every risk row of its customer; a
-    # customer with very many risk rows is split over several tasks.
-    paired = replicate_join(scored, profiles, ["customer_id"])
+    # Every profile version pairs with every risk row of its customer.  Adaptive execution splits a
+    # customer with very many of them, here even if the next join then needs a shuffle of its own.
+    customers.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    paired = scored.join(customers.select("customer_id", "gender", "age"), "customer_id").join(feats, "customer_id", "left")
     return paired.withColumn("is_high_risk", training_label("risk_score")).select(*TRAINING_COLUMNS)
 
 

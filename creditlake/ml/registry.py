@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.lake import Lake, path_exists
-from creditlake.ml import models
+from creditlake.ml import features, models
 from creditlake.ml.evaluation import classification_metrics
 
 RUNS_TABLE = "ml.model_runs"
 REGISTRY_TABLE = "ml.model_registry"
+PREPARED_TABLE = "ml.prepared_features"
 RUN_COLUMNS = "experiment string, run_id string, model string, accuracy double, precision double, " \
               "recall double, f1_score double, model_path string"
 
@@ -35,19 +36,23 @@ def compare_models(
 ) -> DataFrame:
     """Fit, evaluate, save and record each model; returns this comparison's runs.
 
+    Features are prepared once and stored, and every candidate reads them.
     Metrics use each model's own class rule on the test rows.  No winner
     is chosen.  Up to ``parallel`` candidates (default: all) are fitted at
     once; each caches its training instances, so lower it when the
     training table is a large share of executor memory.
     """
     spark = lake.spark
+    preparation = features.fit_preparation(train)
+    rows = train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
+    prepared = lake.replace(preparation.transform(rows).select(models.LABEL, "features", "held_out"), PREPARED_TABLE)
 
     def run(name: str) -> tuple:
         run_id = uuid.uuid4().hex
-        fitted = models.fit(name, train)
+        classifier = models.fit_classifier(name, prepared.filter("NOT held_out"))
         path = f"{lake.root}/models/{run_id}"
-        fitted.write().overwrite().save(path)
-        preds = models.predict(fitted, test, keep=[F.col(models.LABEL).alias("label")])
+        models.with_preparation(preparation, classifier).write().overwrite().save(path)
+        preds = models.predict(classifier, prepared.filter("held_out"), keep=[F.col(models.LABEL).alias("label")])
         m = classification_metrics(preds).first()
         return (experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.operators.joins import replicate_join
+from creditlake.operators.joins import spread_join
 
 # Privileges that ALL PRIVILEGES stands for.
 ALL_PRIVILEGES = ["SELECT", "USAGE", "MODIFY"]
@@ -100,26 +100,19 @@ def effective_privileges(audit: DataFrame) -> DataFrame:
     """(user_name, object_name, privilege) held by each user.
 
     A user holds its own grants, those of the groups it currently belongs
-    to, and PUBLIC's.  Group and PUBLIC grants are fanned out with a
-    replicated join, so one large group (or PUBLIC, which every user is in)
-    does not land on one task.
+    to, and PUBLIC's.  Every user is in PUBLIC and many may be in one group, so
+    the holders of a grant are spread over several join tasks.
     """
-    held = held_privileges(audit)
-    users = known_users(audit)
-    own = held.join(users, held.principal == users.user_name, "left_semi").select(
-        F.col("principal").alias("user_name"), "object_name", "privilege"
+    holders = known_users(audit).select(
+        F.explode(F.array(F.col("user_name"), F.lit(PUBLIC))).alias("principal"), "user_name"
+    ).unionByName(
+        group_members(audit).filter(F.col("member").contains("@")).select(
+            F.col("group_name").alias("principal"), F.col("member").alias("user_name")
+        )
     )
-    memberships = group_members(audit).join(users, F.col("member") == users.user_name, "left_semi")
-    via_group = replicate_join(
-        memberships.select(F.col("group_name").alias("principal"), F.col("member").alias("user_name")),
-        held,
-        ["principal"],
-    ).select("user_name", "object_name", "privilege")
-    public = held.filter(F.col("principal") == PUBLIC).drop("principal")
-    via_public = replicate_join(
-        users.withColumn("_k", F.lit(PUBLIC)), public.withColumn("_k", F.lit(PUBLIC)), ["_k"]
-    ).select("user_name", "object_name", "privilege")
-    return own.unionByName(via_group).unionByName(via_public).distinct()
+    return spread_join(holders, held_privileges(audit), ["principal"]).select(
+        "user_name", "object_name", "privilege"
+    ).distinct()
 
 
 def grant_audit(audit: DataFrame, pattern: str = "%GRANT%") -> DataFrame:

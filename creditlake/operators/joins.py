@@ -1,47 +1,22 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key fans out to a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that one join task should handle at most.
-ROWS_PER_TASK = 1_000_000
+# Join tasks that share the rows of each key.
+SALTS = 32
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK, max_salts: int = 4096) -> DataFrame:
-    """Keys of ``df`` holding more than ``rows_per_task`` rows, with a salt count each.
+def spread_join(many: DataFrame, few: DataFrame, keys: list[str], salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` that spreads every key of ``many`` over ``salts`` tasks.
 
-    At most ``rows(df) / rows_per_task`` keys can qualify, which bounds the
-    size of this table whatever the data.
+    Rows of ``many`` get a salt from a hash of the whole row, and ``few`` is
+    copied once per salt, so it should be the smaller side.  The result equals
+    the plain join.  ``how`` may be "inner" or "left" (rows of ``many`` without
+    a match kept).
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
-    return counts.filter(F.col("_rows") > rows_per_task).select(*keys, salts.alias("_salts"))
-
-
-def replicate_join(
-    many: DataFrame,
-    few: DataFrame,
-    keys: list[str],
-    rows_per_task: int = ROWS_PER_TASK,
-    how: str = "inner",
-) -> DataFrame:
-    """Equi-join on ``keys`` where ``many`` may put most of its rows on one key.
-
-    Keys of ``many`` with more than ``rows_per_task`` rows are split: each
-    such row gets a salt from a hash of the whole row, and the matching rows
-    of ``few`` are copied once per salt.  Every (key, salt) pair becomes its
-    own join task, so a hot key is spread over several tasks, while other
-    keys join as usual (salt 0, one copy).  The result equals the plain join.
-    ``how`` may be "inner" or "left" (rows of ``many`` without a match kept).
-    """
-    hot = F.broadcast(hot_keys(many, keys, rows_per_task))
-    n = F.coalesce(F.col("_salts"), F.lit(1))
-    salted_many = many.join(hot, list(keys), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), n).cast("int")
-    ).drop("_salts")
-    salted_few = few.join(hot, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n - 1))
-    ).drop("_salts")
-    return salted_many.join(salted_few, list(keys) + ["_salt"], how).drop("_salt")
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

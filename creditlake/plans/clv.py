@@ -16,12 +16,14 @@ CLV_COMMENT = "Customer lifetime value segmented into equal-count revenue tertil
 def clv_segments(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Recompute the gold CLV segment table from every cleaned transaction version.
 
-    The table is fully recomputed and replaced (with its comment) on each
-    refresh; the returned frame is the stored table.
+    The table is fully recomputed and replaced on each refresh and can
+    be queried by its name; the returned frame is the stored table.
     """
     lake = Lake.at(spark, lake_root, "clv")
     result = segments.clv_segments(feeds.transaction_versions(spark, source_dir))
-    return lake.replace(result, CLV_TABLE, comment=CLV_COMMENT)
+    lake.replace(result, CLV_TABLE, comment=CLV_COMMENT)
+    lake.publish(CLV_TABLE)
+    return lake.read(CLV_TABLE)
 
 
 def clv_segments_current(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from creditlake.plans import current_state, feeds
 from creditlake.plans.modelling import scored_predictions
 from creditlake.sources.files import read_table
 
-# Identities on the risk team's allow-list for the customer risk table.
-RISK_TEAM = ["abc.xyz@gmail.com"]
+# Share snapshots written at the same time.
+EXPORTS_AT_ONCE = 4
 
 # Session views the governance jobs publish.
 MASKED_VIEW = "masked_customers"
@@ -36,7 +36,7 @@ def masked_customer_view(spark: SparkSession, source_dir: str, lake_root: str |
     cleaned = lake.replace(feeds.customer_versions(spark, source_dir), "silver.customer_updates")
     source = "silver_customer_updates"
     cleaned.createOrReplaceTempView(source)
-    mask, _ = register_sql_functions(spark, RISK_TEAM)
+    mask, _ = register_sql_functions(spark, [])
     cols = [f"{mask}(email) AS email" if c == "email" else c for c in schemas.names(schemas.CUSTOMER_UPDATE)]
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {MASKED_VIEW} AS SELECT {', '.join(cols)} FROM {source}")
     return spark.table(MASKED_VIEW)
@@ -52,14 +52,15 @@ def risk_row_filter_view(
     """The current customer risk table, visible only to viewers on the allow-list.
 
     The filter is a SQL function evaluated when the view is read; it looks
-    at the viewer (default: the session user), never at the rows.
+    at the viewer (default: the session user), never at the rows.  Without an
+    allow-list nobody sees any.
     """
     risk = current_state.latest_customer_risk(spark, source_dir, lake_root)
     source = "customer_risk_scores"
     risk.createOrReplaceTempView(source)
     # Each call gets its own filter function, so a frame returned earlier
     # keeps the allow-list and viewer it was built with.
-    _, row_filter = register_sql_functions(spark, RISK_TEAM if allowed is None else allowed, viewer,
+    _, row_filter = register_sql_functions(spark, allowed or [], viewer,
                                            prefix=f"v{uuid.uuid4().hex[:8]}_")
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {FILTERED_RISK_VIEW} AS SELECT * FROM {source} WHERE {row_filter}()")
     return spark.table(FILTERED_RISK_VIEW)
@@ -119,8 +120,9 @@ def partner_share_export(
     Without ``recipient`` every recipient with a standing grant is served.
     Each entitled table is written once, however many recipients receive it;
     the manifest has one row per (recipient, share, table) with the
-    snapshot's location and row count.  Tables the platform cannot build are
-    listed with a null path and count.
+    snapshot's location and row count.  A table is taken from ``lake_root`` if it
+    is stored there, with emails masked, and is built from the feeds otherwise.
+    A shared table that is neither stored nor known is an error.
     """
     lake = Lake.at(spark, lake_root, "share-export")
     ent = share_entitlements(spark, source_dir)
@@ -131,14 +133,19 @@ def partner_share_export(
     wanted = sorted({r.table_name for r in ent.select("table_name").distinct().collect()})
     builders = _shareable_tables(spark, source_dir)
 
+    stored = {name for name in wanted if lake.has(name)}
+    if unknown := set(wanted) - stored - builders.keys():
+        raise ValueError(f"shared tables that are not stored in {lake.root}: {sorted(unknown)}")
+
     def export(name: str) -> tuple:
-        if name not in builders:
-            return (name, None, None)
-        snap = lake.replace(builders[name](), f"share.{name}")
+        table = lake.read(name) if name in stored else builders[name]()
+        if name in stored and "email" in table.columns:
+            table = table.withColumn("email", mask_email("email"))
+        snap = lake.replace(table, f"share.{name}")
         return (name, lake.current_path(f"share.{name}"), snap.count())
 
     # Snapshots are independent Spark jobs; submit them concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+    with ThreadPoolExecutor(max_workers=EXPORTS_AT_ONCE) as pool:
         exported = list(pool.map(export, wanted))
     snapshots = spark.createDataFrame(exported, "table_name string, snapshot_path string, rows long")
     return ent.join(snapshots, "table_name", "left").select(

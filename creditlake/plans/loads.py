@@ -3,34 +3,47 @@
 Every job writes its tables into a lake (a fresh one under the session's
 checkpoint folder unless ``lake_root`` names an existing one, in which case
 streams resume from their checkpoints) and returns the cleaned table.
+
+Feeds are read from ``<source_dir>/<feed>.parquet``, or from the folder
+``files`` of landed feed files in format ``fmt``.  Jobs over partner APIs take
+the options of the live source as ``api``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake import schemas
 from creditlake.lake import Lake
 from creditlake.operators import cleansing
-from creditlake.sources import risk_pulls
-from creditlake.sources.files import read_table, stream_table, table_path
+from creditlake.sources import partner_api, risk_pulls
+from creditlake.sources.files import read_files, read_table, stream_table, table_path
 from creditlake.sources.messages import decode_messages, read_topic, stream_message_log
 from creditlake.sources.score_pages import score_entries
 from creditlake.streaming import alerts, feeds, replay
 
 
-def historic_loan_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def _historic(spark: SparkSession, source_dir: str, name: str, schema, files: str | None, fmt: str) -> DataFrame:
+    return read_files(spark, files, schema, fmt) if files else read_table(spark, source_dir, name, schema)
+
+
+def historic_loan_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, files: str | None = None, fmt: str = "json"
+) -> DataFrame:
     """Raw and cleaned historic loan applications (declared schema, no inference)."""
     lake = Lake.at(spark, lake_root, "historic-loans")
-    raw = lake.replace(read_table(spark, source_dir, "loan_applications", schemas.LOAN_HISTORIC),
+    raw = lake.replace(_historic(spark, source_dir, "loan_applications", schemas.LOAN_HISTORIC, files, fmt),
                        "bronze.loan_applications")
     return lake.replace(cleansing.clean_loan_applications(raw), "silver.loan_applications")
 
 
-def historic_customer_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def historic_customer_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, files: str | None = None, fmt: str = "json"
+) -> DataFrame:
     """Raw and cleaned historic customer profiles, one per customer id."""
     lake = Lake.at(spark, lake_root, "historic-customers")
-    raw = lake.replace(read_table(spark, source_dir, "customer_profiles", schemas.CUSTOMER_HISTORIC),
+    raw = lake.replace(_historic(spark, source_dir, "customer_profiles", schemas.CUSTOMER_HISTORIC, files, fmt),
                        "bronze.customer_profiles")
     return lake.replace(cleansing.clean_customer_profiles(raw), "silver.customer_profiles")
 
@@ -61,37 +74,67 @@ def historic_transaction_replay(
     return replay.replay_transactions(lake, messages)
 
 
-def historic_score_backfill(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Every score entry of the paged score API, stored as a JSON snapshot that replaces the last."""
+def historic_score_backfill(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, api: dict[str, str] | None = None
+) -> DataFrame:
+    """Every score entry of the paged score API, stored as a JSON snapshot that replaces the last.
+
+    Reads the stored response log, or the live API with the options ``api``.
+    """
     lake = Lake.at(spark, lake_root, "score-backfill")
-    responses = read_table(spark, source_dir, "score_pages", schemas.SCORE_PAGE_RESPONSE)
-    entries = score_entries(responses)
+    if api:
+        partner_api.register(spark)
+        entries = spark.read.format("paged_api").options(**api).load()
+    else:
+        entries = score_entries(read_table(spark, source_dir, "score_pages", schemas.SCORE_PAGE_RESPONSE))
     return lake.replace(entries, "bronze.credit_scores", fmt="json")
 
 
-def _incremental(spark: SparkSession, source_dir: str, feed: feeds.Feed, lake_root: str | None) -> DataFrame:
+def _incremental(
+    spark: SparkSession, source_dir: str, feed: feeds.Feed, lake_root: str | None, files: str | None, fmt: str
+) -> DataFrame:
     lake = Lake.at(spark, lake_root, f"incremental-{feed.name}")
+    if files:
+        return feeds.load_feed(spark, lake, feed, files, fmt)
     return feeds.load_feed(spark, lake, feed, table_path(source_dir, feed.name), fmt="parquet")
 
 
-def incremental_loan_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def incremental_loan_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, files: str | None = None, fmt: str = "json"
+) -> DataFrame:
     """Stream landed loan changes into raw and cleaned (versioned) tables."""
-    return _incremental(spark, source_dir, feeds.LOANS, lake_root)
+    return _incremental(spark, source_dir, feeds.LOANS, lake_root, files, fmt)
 
 
-def incremental_customer_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def incremental_customer_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, files: str | None = None, fmt: str = "json"
+) -> DataFrame:
     """Stream landed customer profile changes into raw and cleaned tables."""
-    return _incremental(spark, source_dir, feeds.CUSTOMERS, lake_root)
+    return _incremental(spark, source_dir, feeds.CUSTOMERS, lake_root, files, fmt)
 
 
-def incremental_transaction_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def incremental_transaction_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, files: str | None = None, fmt: str = "json"
+) -> DataFrame:
     """Stream landed transactions into raw and cleaned tables."""
-    return _incremental(spark, source_dir, feeds.TRANSACTIONS, lake_root)
+    return _incremental(spark, source_dir, feeds.TRANSACTIONS, lake_root, files, fmt)
 
 
-def incremental_risk_load(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land risk pulls made since the stored cursor, then stream them into raw and cleaned tables."""
+def incremental_risk_load(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, api: dict[str, str] | None = None
+) -> DataFrame:
+    """Land risk pulls made since the stored cursor, then stream them into raw and cleaned tables.
+
+    With the options ``api``, changes come from the live risk API instead.
+    """
     lake = Lake.at(spark, lake_root, "incremental-risk")
+    if api:
+        partner_api.register(spark)
+        changes = spark.readStream.format("api_changes").options(**api).load()
+        pulled = changes.withColumns({"pulled_at": F.current_timestamp(), "batch_file": F.lit(None).cast("string")})
+        lake.append_stream(pulled, feeds.RISK.raw_table, query=f"{feeds.RISK.raw_table}.api")
+        feeds.refresh_clean(lake, feeds.RISK)
+        return lake.snapshot(feeds.RISK.clean_table, feeds.RISK.schema)
     records = read_table(spark, source_dir, "risk_scores",
                          schemas.with_fields(schemas.RISK, *schemas.PULL))
     landing = lake.landing("risk")

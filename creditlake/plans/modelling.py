@@ -172,10 +172,12 @@ def cluster_predictions(lake: Lake, files: int | None = None) -> DataFrame:
     """Rewrite the predictions table clustered on (predicted label, customer id).
 
     The new files are written to a new version; the table switches to them
-    only after the rewrite has committed.
+    only after the rewrite has committed, and SQL can query it by name.
     """
     current = lake.read(PREDICTIONS_TABLE)
-    return lake.replace(clustered(current, CLUSTER_COLUMNS, files), PREDICTIONS_TABLE)
+    lake.replace(clustered(current, CLUSTER_COLUMNS, files), PREDICTIONS_TABLE)
+    lake.publish(PREDICTIONS_TABLE)
+    return lake.read(PREDICTIONS_TABLE)
 
 
 def cluster_risk_predictions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

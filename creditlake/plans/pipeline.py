@@ -51,6 +51,7 @@ def refresh(spark: SparkSession, source_dir: str, lake_root: str) -> dict[str, D
     tables[clv.CLV_TABLE] = lake.replace(
         segments.clv_segments(transactions), clv.CLV_TABLE, comment=clv.CLV_COMMENT
     )
+    lake.publish(clv.CLV_TABLE)
     training = lake.replace(
         dataset.training_dataset(cleaned[feeds.CUSTOMERS.name], transactions, cleaned[feeds.RISK.name]),
         modelling.TRAINING_TABLE,

@@ -6,7 +6,6 @@ import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.lake import read_text, write_text
@@ -17,24 +16,14 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
-    if schema is None:
-        return df
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Snapshot of a stored table, optionally conformed to a declared schema.
+    """Snapshot of a stored table, read with the declared schema if there is one.
 
     Columns the schema does not name are pruned at the scan; columns it
     names but the table lacks come back null.
     """
-    return _conform(spark.read.parquet(table_path(source_dir, name)), schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(source_dir, name))
 
 
 def read_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json", **options) -> DataFrame:

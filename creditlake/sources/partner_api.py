@@ -8,8 +8,10 @@ once retries are exhausted, so an outage never passes for the end of the data.
 
 ``api_changes`` (stream) reads records changed since a cursor.  The cursor
 is the stream's offset, so the query checkpoint stores it between runs.
-Each micro-batch covers the changes between two cursor values, with the end
-fixed when the batch is planned.
+Each micro-batch covers the changes up to the moment it is planned, less
+``settle_seconds`` for records that the API shows late, and splits that time
+over ``tasks`` requests.  They carry ``updated_since`` and ``updated_until``; if
+the API ignores the second, the reader leaves out what other tasks read.
 
 Both take the endpoint and an optional bearer token as options.  A
 ``fetcher`` option (``"package.module:function"``) replaces the HTTP call,
@@ -54,8 +56,16 @@ def _fetcher(spec: str | None):
     return getattr(importlib.import_module(module), name)
 
 
-def _call(options: dict, params: dict) -> dict:
-    """One request with retries; the parsed JSON body of the first success."""
+def _items(body, name: str) -> list:
+    """The list ``name`` of a reply, or the reply itself if it is a list."""
+    found = body.get(name) if isinstance(body, dict) else body
+    if not isinstance(found, list):
+        raise ValueError(f"the reply has no list {name!r}")
+    return found
+
+
+def _call(options: dict, params: dict, items: str) -> list:
+    """One request with retries; the list ``items`` of the first reply that has one."""
     fetch = _fetcher(options.get("fetcher"))
     retries = int(options.get("retries", "4"))
     backoff = float(options.get("backoff_seconds", "1.0"))
@@ -64,7 +74,7 @@ def _call(options: dict, params: dict) -> dict:
         try:
             status, body = fetch(options["url"], params, options.get("token"))
             if status == 200 and body:
-                return json.loads(body)
+                return _items(json.loads(body), items)
             last = f"HTTP {status}"
         except (OSError, ValueError) as err:
             last = repr(err)
@@ -97,6 +107,17 @@ def _convert(value, kind: T.DataType):
     return value
 
 
+def _time(text: str) -> datetime.datetime:
+    found = _convert(text, T.TimestampType())
+    if found is None:
+        raise ValueError(f"{text!r} is not a time, so the change cannot be placed")
+    return found
+
+
+def _text(time: datetime.datetime) -> str:
+    return time.astimezone(datetime.timezone.utc).isoformat().replace("+00:00", "Z")
+
+
 def _record_batch(rows: list[tuple], schema: T.StructType):
     """Rows as one Arrow record batch, so Spark receives them as a column batch."""
     import pyarrow as pa
@@ -128,9 +149,7 @@ class PagedApiReader(DataSourceReader):
         self.items = self.options.get("items", "scores")
 
     def _entries(self, page: int) -> list:
-        body = _call(self.options, {"page": page})
-        entries = body.get(self.items) if isinstance(body, dict) else None
-        return entries if isinstance(entries, list) else []
+        return _call(self.options, {"page": page}, self.items)
 
     def last_page(self) -> int:
         """The last non-empty page (0 when page 1 is empty)."""
@@ -195,35 +214,25 @@ class ApiChangesReader(DataSourceStreamReader):
         self.since = self.options.get("updated_since", "1970-01-01T00:00:00Z")
         self.items = self.options.get("items", "records")
 
-    def _records(self, since: str) -> list:
-        body = _call(self.options, {"updated_since": since})
-        records = body.get(self.items) if isinstance(body, dict) else body
-        return records if isinstance(records, list) else []
-
     def initialOffset(self) -> dict:
         return {"cursor": self.since}
 
-    def latestOffset(self, start: dict | None = None, limit=None) -> dict:
-        since = (start or {}).get("cursor", self.since)
-        stamps = [r.get(self.cursor_field) for r in self._records(since) if isinstance(r, dict)]
-        stamps = [s for s in stamps if isinstance(s, str)]
-        return {"cursor": max(stamps + [since])}
+    def latestOffset(self) -> dict:
+        settle = datetime.timedelta(seconds=float(self.options.get("settle_seconds", "0")))
+        return {"cursor": _text(max(datetime.datetime.now(datetime.timezone.utc) - settle, _time(self.since)))}
 
     def partitions(self, start: dict, end: dict):
-        if start["cursor"] == end["cursor"]:
-            return []
-        return [CursorRange(start["cursor"], end["cursor"])]
+        first, last = _time(start["cursor"]), _time(end["cursor"])
+        tasks = max(1, int(self.options.get("tasks", "8")))
+        cuts = [_text(first + (last - first) * i / tasks) for i in range(tasks)] + [end["cursor"]]
+        return [CursorRange(a, b) for a, b in zip(cuts, cuts[1:]) if _time(a) < _time(b)]
 
     def read(self, partition: CursorRange):
-        """The batch's changes as one Arrow batch."""
-        rows = []
-        for record in self._records(partition.start):
-            if not isinstance(record, dict):
-                continue
-            stamp = record.get(self.cursor_field)
-            if not isinstance(stamp, str) or not (partition.start < stamp <= partition.end):
-                continue
-            rows.append(tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields))
+        """The changes after ``start``, up to and with ``end``, as one Arrow batch."""
+        rows, first, last = [], _time(partition.start), _time(partition.end)
+        for record in _call(self.options, {"updated_since": partition.start, "updated_until": partition.end}, self.items):
+            if first < _time(record[self.cursor_field]) <= last:
+                rows.append(tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields))
         if rows:
             yield _record_batch(rows, self.schema)
 

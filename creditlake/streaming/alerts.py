@@ -72,12 +72,14 @@ def daily_user_usage(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Kept, as looking for rows and merging them would run the aggregation twice.
+        batch = batch.persist()
         # Batches that only advance the watermark change no user-day.
-        if batch.isEmpty():
-            return
-        # Newer micro-batches win; merging the same batch again changes nothing.
-        versioned = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        merge_batch(lake, USER_DAY_TABLE, versioned, ["usage_day", "user_name"], "batch")
+        if not batch.isEmpty():
+            # Newer micro-batches win; merging the same batch again changes nothing.
+            versioned = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+            merge_batch(lake, USER_DAY_TABLE, versioned, ["usage_day", "user_name"], "batch")
+        batch.unpersist()
 
     prefer_disk_backed_state(lake.spark)
     query = (

@@ -7,6 +7,7 @@ marker makes the next request for that page fail once (503).
 
 import json
 import os
+from datetime import datetime
 
 
 def fetch(url, params, token=None):
@@ -23,5 +24,8 @@ def fetch(url, params, token=None):
             return 200, f.read()
     with open(os.path.join(url, "records.json")) as f:
         records = json.load(f)
-    since = params.get("updated_since", "")
-    return 200, json.dumps({"records": [r for r in records if r["risk_score_timestamp"] > since]})
+    if not isinstance(records, list):
+        return 200, json.dumps(records)
+    since, until = (datetime.fromisoformat(params[name]) for name in ("updated_since", "updated_until"))
+    found = [r for r in records if since < datetime.fromisoformat(r["risk_score_timestamp"]) <= until]
+    return 200, json.dumps({"records": found})

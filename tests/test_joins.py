@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from creditlake.operators.joins import hot_keys, replicate_join
+from creditlake.operators.joins import spread_join
 
 
 def _sides(spark):
@@ -18,12 +18,6 @@ def test_salted_join_equals_plain_join(spark):
     many, few = _sides(spark)
     for how in ("inner", "left"):
         plain = many.join(few, "k", how)
-        salted = replicate_join(many, few, ["k"], rows_per_task=50, how=how)
+        salted = spread_join(many, few, ["k"], salts=5, how=how)
         assert sorted(salted.select("k", "m", "f").collect(), key=str) == \
             sorted(plain.select("k", "m", "f").collect(), key=str)
-
-
-def test_only_hot_keys_are_salted(spark):
-    many, _ = _sides(spark)
-    hot = {r.k: r._salts for r in hot_keys(many, ["k"], rows_per_task=50).collect()}
-    assert hot == {"hot": 8}

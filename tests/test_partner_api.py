@@ -1,6 +1,11 @@
 import json
 import os
+from datetime import datetime, timezone
 
+import pytest
+
+from creditlake import schemas
+from creditlake.plans import loads
 from creditlake.sources import partner_api
 
 FETCHER = "tests.recorded_api:fetch"
@@ -36,28 +41,52 @@ def test_paged_source_with_no_pages(spark, scratch_dir):
     assert df.count() == 0
 
 
-def test_changes_stream_keeps_cursor_between_runs(spark, scratch_dir):
-    partner_api.register(spark)
-    api = os.path.join(scratch_dir, "api")
-    os.makedirs(api)
-    # Made-up risk change records for the test.
-    first = [{"customer_id": f"CU{i}", "risk_score": 0.1 * i, "risk_category": "low",
-              "risk_score_timestamp": f"2024-01-0{i}T00:00:00Z"} for i in range(1, 4)]
+def _record(customer, stamp):
+    # Made-up risk change record for the test.
+    return {"customer_id": customer, "risk_score": 0.4, "risk_category": "low", "risk_score_timestamp": stamp}
+
+
+def _write(api, records):
+    os.makedirs(api, exist_ok=True)
     with open(os.path.join(api, "records.json"), "w") as f:
-        json.dump(first, f)
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+        json.dump(records, f)
+
+
+def test_risk_load_from_the_api_keeps_its_cursor_between_runs(spark, scratch_dir):
+    api = os.path.join(scratch_dir, "api")
+    # The second record is later than the cursor by half a second only.
+    records = [_record("CU1", "2024-01-01T00:00:00Z"), _record("CU2", "2024-01-01T12:00:00.500Z"),
+               _record("CU3", "2024-01-01T12:00:00Z"), _record("CU4", "2024-06-01T02:00:00+02:00")]
+    _write(api, records)
+    options = {"url": api, "fetcher": FETCHER, "updated_since": "2024-01-01T12:00:00Z", "tasks": "3"}
 
     def run():
-        q = (spark.readStream.format("api_changes").option("url", api).option("fetcher", FETCHER)
-             .option("updated_since", "2024-01-01T12:00:00Z").load()
-             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return sorted(r.customer_id for r in spark.read.parquet(out).collect())
-
-    assert run() == ["CU2", "CU3"]
-    more = first + [{"customer_id": "CU9", "risk_score": 0.9, "risk_category": "high",
-                     "risk_score_timestamp": "2024-01-05T00:00:00Z"}]
-    with open(os.path.join(api, "records.json"), "w") as f:
-        json.dump(more, f)
-    assert run() == ["CU2", "CU3", "CU9"]
+        loaded = loads.incremental_risk_load(spark, "", os.path.join(scratch_dir, "lake"), api=options)
+        return sorted(r.customer_id for r in loaded.collect())
+
+    assert run() == ["CU2", "CU4"]
+    _write(api, records + [_record("CU9", datetime.now(timezone.utc).isoformat())])
+    assert run() == ["CU2", "CU4", "CU9"]
+    assert run() == ["CU2", "CU4", "CU9"]
+
+
+def test_changes_are_split_without_gaps_or_overlap(scratch_dir):
+    stamps = [f"2024-01-01T{hour:02d}:00:00Z" for hour in range(24)]
+    _write(scratch_dir, [_record(f"CU{i}", stamp) for i, stamp in enumerate(stamps)])
+    reader = partner_api.ApiChangesReader({"url": scratch_dir, "fetcher": FETCHER, "tasks": "4"}, schemas.RISK)
+    parts = reader.partitions({"cursor": stamps[0]}, {"cursor": stamps[20]})
+    assert len(parts) == 4
+    read = [name for part in parts for batch in reader.read(part) for name in batch.column(0).to_pylist()]
+    assert sorted(read) == sorted(f"CU{i}" for i in range(1, 21))
+
+
+def test_a_reply_without_a_list_is_an_error(scratch_dir):
+    _write(scratch_dir, {"message": "try again"})
+    options = {"url": scratch_dir, "fetcher": FETCHER, "retries": "1", "backoff_seconds": "0"}
+    part = partner_api.CursorRange("2024-01-01T00:00:00Z", "2024-01-02T00:00:00Z")
+    with pytest.raises(RuntimeError, match="no list"):
+        list(partner_api.ApiChangesReader(options, schemas.RISK).read(part))
+    with open(os.path.join(scratch_dir, "page-1.json"), "w") as f:
+        f.write('{"page": 1}')
+    with pytest.raises(RuntimeError, match="no list"):
+        partner_api.PagedApiReader(options, partner_api.PAGE_ENTRY).last_page()
