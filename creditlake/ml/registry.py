@@ -44,15 +44,17 @@ def compare_models(
     """
     spark = lake.spark
     preparation = features.fit_preparation(train)
-    rows = train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
-    prepared = lake.replace(preparation.transform(rows).select(models.LABEL, "features", "held_out"), PREPARED_TABLE)
+    train, test = (
+        lake.replace(preparation.transform(rows).select(models.LABEL, "features"), f"{PREPARED_TABLE}_{part}")
+        for part, rows in (("train", train), ("test", test))
+    )
 
     def run(name: str) -> tuple:
         run_id = uuid.uuid4().hex
-        classifier = models.fit_classifier(name, prepared.filter("NOT held_out"))
+        classifier = models.fit_classifier(name, train)
         path = f"{lake.root}/models/{run_id}"
         models.with_preparation(preparation, classifier).write().overwrite().save(path)
-        preds = models.predict(classifier, prepared.filter("held_out"), keep=[F.col(models.LABEL).alias("label")])
+        preds = models.predict(classifier, test, keep=[F.col(models.LABEL).alias("label")])
         m = classification_metrics(preds).first()
         return (experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path)
 
