@@ -1,9 +1,10 @@
-"""Quality rules on how well a text compresses.
+"""Quality rules on how well a text compresses, and on its symbols.
 
 Repetitive text compresses far better than prose and random strings far
 worse.  How far prose compresses depends on its length, so the limits on the
 whole-text ratio come in length bands; chunks of one fixed size share one pair
-of limits and find long texts that are mostly junk.
+of limits and find long texts that are mostly junk.  Words strewn with symbols
+compress much like prose, so symbols are counted against words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from creditlake.llm.shared import documents, words
 
 SYMBOLS = "#*$%&|<>"
+#: Technical prose with grammar and tables has up to 0.38 symbols a word.
+MAX_SYMBOLS = 0.4
 
 
 @dataclass(frozen=True)
@@ -29,21 +32,24 @@ class CompressionBands:
     ``whole`` lists (bytes below, lowest ratio, highest ratio) by rising
     length; the last band has no upper end.  A chunk outside ``chunk`` is an
     outlier, and a text is rejected when more than ``max_outliers`` of its
-    chunks are.  Defaults sit a little outside what prose in European
-    languages shows, so that ordinary text is kept.
+    chunks are.  The lowest ratios are for one byte a character; letters of
+    more bytes repeat their leading ones, so the limits fall with the root of
+    the bytes a character takes.  Defaults lie well below manuals, licences and
+    tutorials in some twenty languages and five scripts, of which one in a
+    hundred is under 0.48 at 800 bytes, 0.33 at 6400 and 0.30 beyond 12800.
     """
 
     whole: tuple[tuple[float, float, float], ...] = (
-        (400, 0.45, 1.10),
-        (800, 0.49, 0.90),
-        (1600, 0.455, 0.80),
-        (3200, 0.435, 0.75),
-        (6400, 0.405, 0.75),
-        (12800, 0.39, 0.75),
-        (float("inf"), 0.30, 0.75),
+        (400, 0.40, 1.10),
+        (800, 0.35, 0.90),
+        (1600, 0.30, 0.80),
+        (3200, 0.25, 0.75),
+        (6400, 0.22, 0.75),
+        (12800, 0.20, 0.75),
+        (float("inf"), 0.15, 0.75),
     )
     chunk_bytes: int = 2048
-    chunk: tuple[float, float] = (0.452, 0.80)
+    chunk: tuple[float, float] = (0.25, 0.80)
     max_outliers: float = 0.5
     level: int = 3
 
@@ -71,16 +77,18 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def within_bands(data: bytes, bands: CompressionBands, compressor: zstandard.ZstdCompressor) -> bool:
+def within_bands(text: str, bands: CompressionBands, compressor: zstandard.ZstdCompressor) -> bool:
+    data = text.encode()
     if not data:
         return False
+    ease = (len(text) / len(data)) ** 0.5
     ratio = len(compressor.compress(data)) / len(data)
     low, high = next((low, high) for below, low, high in bands.whole if len(data) < below)
-    if not low <= ratio <= high:
+    if not low * ease <= ratio <= high:
         return False
     size = bands.chunk_bytes
     chunks = [data[i : i + size] for i in range(0, len(data) - size + 1, size)]
-    outliers = sum(not bands.chunk[0] <= len(compressor.compress(c)) / size <= bands.chunk[1] for c in chunks)
+    outliers = sum(not bands.chunk[0] * ease <= len(compressor.compress(c)) / size <= bands.chunk[1] for c in chunks)
     return outliers <= bands.max_outliers * len(chunks)
 
 
@@ -88,7 +96,8 @@ def quality(text: Column, bands: CompressionBands = CompressionBands()) -> Colum
     """Counts and verdict for a text column, as a struct.
 
     ``base_failed`` marks texts under 50 words or with over half their words in
-    repeated three-word windows; ``kept`` also asks for the compression bands.
+    repeated three-word windows; ``kept`` also asks for the compression bands and
+    for few symbols.
     A null or blank text has no words and is not kept.
     """
 
@@ -104,15 +113,16 @@ def quality(text: Column, bands: CompressionBands = CompressionBands()) -> Colum
                 value = value or ""
                 tokens = words(value)
                 n, again = len(tokens), repeated_words(tokens)
+                symbols = sum(map(value.count, SYMBOLS))
                 failed = n < 50 or 100 * again > 50 * n
                 rows.append((
                     n,
                     len(b"".join(tokens).decode()),
-                    sum(map(value.count, SYMBOLS)),
+                    symbols,
                     duplicate_lines(value),
                     again,
                     failed,
-                    not failed and within_bands(value.encode(), bands, compressor),
+                    not failed and symbols <= MAX_SYMBOLS * n and within_bands(value, bands, compressor),
                 ))
             yield pd.DataFrame(rows, columns=[
                 "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
