@@ -5,6 +5,8 @@ prime, answers whether any two spans are equal by one subtraction and one
 multiplication.  Two primes together make a chance match negligible.  Binary
 search over spans finds how far two texts agree, from the front or the back,
 and an edited text's hash follows from its parts' arrays without rereading it.
+Looking up the hashes of one text's spans in the other finds what they share
+between and around any number of edits.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from creditlake.llm.shared import documents
 
 PRIMES = np.array([2147483647, 2147483629], np.uint64)
 BASES = (1_000_003, 7_368_787)
+#: Texts share what lies in common spans of so many characters; unrelated prose has few that long.
+SPAN = 20
 
 
 class Powers:
@@ -80,13 +84,49 @@ class Prefixes:
             low, high = (middle, high) if same else (low, middle - 1)
         return low
 
+    def spans(self, length: int, scale: int) -> np.ndarray:
+        """Hashes of all spans of ``length``, comparable between texts of up to ``scale`` characters."""
+        starts = self.n - length + 1
+        if starts < 1:
+            return np.zeros(0, np.uint64)
+        primes = PRIMES[:, None]
+        raw = (self.sums[:, length:] + primes - self.sums[:, :starts]) % primes
+        # A span's sum carries B**start, which is filled up to B**scale.
+        both = raw * POWERS.upto(scale)[:, scale - starts + 1 : scale + 1][:, ::-1] % primes
+        return both[0] << np.uint64(31) | both[1]
+
+
+def shared(mine: Prefixes, theirs: Prefixes) -> int:
+    """Characters that two texts have in common: their equal ends and all equal spans of ``SPAN`` or more.
+
+    Passages may stand in any order.  Of a passage that one text repeats, no
+    more counts than the other has.
+    """
+    least = min(mine.n, theirs.n)
+    front = mine.common(0, theirs, 0, least)
+    if front == least:
+        return least
+    back = mine.common_back(mine.n, theirs, theirs.n, least - front)
+    hashes = [x.spans(SPAN, max(mine.n, theirs.n)) for x in (mine, theirs)]
+    covered = []
+    for text, own, other in zip((mine, theirs), hashes, reversed(hashes)):
+        found = np.isin(own, other)
+        steps = np.zeros(text.n + 1, np.int64)
+        steps[: len(found)] += found
+        steps[SPAN : SPAN + len(found)] -= found
+        inside = np.cumsum(steps)[:-1] > 0
+        inside[:front] = True
+        inside[text.n - back :] = True
+        covered.append(int(inside.sum()))
+    return min(covered)
+
 
 def fingerprint(n: int, values: list[int]) -> str:
     return f"{n:08x}{values[0]:08x}{values[1]:08x}"
 
 
 def likeness(same: int, n: int, m: int) -> float:
-    """Share of the longer text that the common ends cover; 1 for two empty texts."""
+    """Share of the longer text that is common to both; 1 for two empty texts."""
     return min(1.0, same / max(n, m)) if max(n, m) else 1.0
 
 
@@ -103,8 +143,7 @@ def compare(text: str, mine: Prefixes, following: str, theirs: Prefixes) -> tupl
     if back == taken:
         back += mine.common_back(n - taken, mine, kept, kept)
     near_edited = likeness(front + back, n, kept + taken)
-    least = min(n, m)
-    near_next = likeness(mine.common(0, theirs, 0, least) + mine.common_back(n, theirs, m, least), n, m)
+    near_next = likeness(shared(mine, theirs), n, m)
     return (
         n,
         hashlib.sha256((text[:kept] + following[:taken]).encode()).hexdigest(),
