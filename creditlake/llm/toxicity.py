@@ -2,8 +2,8 @@
 
 Writers hide insults as ``1d10t``, ``i d i o t`` or ``iiidiot``.  Such a word is
 seen as the noisy output of a channel: each character may stand for itself, for
-the letter it resembles, or for a repetition of the letter before.  The
-possible readings form a lattice, and Viterbi decoding picks the likeliest
+the letter it resembles, or for a repetition of the letter before, and a blank
+may end a word or have been put inside one.  The possible readings form a lattice, and Viterbi decoding picks the likeliest
 under a character language model of the corpus.  The restored text is then
 scored by the words that mark toxic documents.
 """
@@ -29,10 +29,10 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
 }
-#: Log probability of writing a letter as something that resembles it, and of repeating it.
-DISGUISED, REPEATED = math.log(0.05), math.log(0.1)
-#: Longer words are taken as they are: no disguised word has so many characters.
-LONGEST_WORD = 64
+#: Log probability of writing a letter as something that resembles it, of repeating it in a run of
+#: three or more, of doubling it, and of putting a blank after it inside a word; between single
+#: letters a blank is as likely inside as not, since who spaces one letter spaces them all.
+DISGUISED, REPEATED, DOUBLED, SPACED, SPELT = math.log(0.05), math.log(0.1), math.log(0.01), math.log(0.01), math.log(0.5)
 #: The lexicon is learned from so many labelled texts at most, picked by a hash of their ids.
 TRAINING_TEXTS = 50_000
 #: A word marks toxic texts if it is in this many of them, this many standard deviations above
@@ -41,9 +41,8 @@ MIN_TEXTS, MIN_DEVIATIONS, MIN_ODDS, LEXICON = 5, 5.0, 20.0, 20_000
 HELD_OUT = 0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_]\S(?!\S|$)){2,}[ .\-_]\S(?!\S)")
 _EDGES = ".,;:?\"'()[]{}<>&#%"
-_TRIPLE = re.compile(r"(.)\1\1")
+_DOUBLE, _TRIPLE, _LONG_RUN = re.compile(r"(.)\1"), re.compile(r"(.)\1\1"), re.compile(r"(.)\1{3,}")
 #: Distinct words that a task gathers before it counts their letters.
 WORDS_AT_ONCE = 300_000
 
@@ -62,7 +61,7 @@ class LetterModel:
 
 
 def plain(word: str) -> bool:
-    """Whether a word has one reading only: letters, none three times in a row."""
+    """Whether a word is surely written as meant: letters, none three times in a row."""
     return word.isalpha() and not _TRIPLE.search(word)
 
 
@@ -85,30 +84,45 @@ def three_grams(words: dict[str, int]) -> pd.DataFrame:
 
 
 def restore(word: str, model: LetterModel) -> str:
-    """The likeliest reading of a lower-case word; numbers and unreadable words stay as they are."""
+    """The likeliest reading of a lower-case word, or of several with single blanks between them.
+
+    Numbers and unreadable words stay as they are.
+    """
     core = word.rstrip(_EDGES + "!*").lstrip(_EDGES)
-    if plain(core) or len(core) > LONGEST_WORD or not any(map(str.isalpha, core)):
+    if core.isalpha() and not _DOUBLE.search(core) or not any(map(str.isalpha, core)):
         return core
+    # A run of four or more says no more than one of three.
+    short = _LONG_RUN.sub(r"\1\1\1", core)
     # Each state is the last two letters read; a repeated letter may also be read as nothing.
-    best = {"^^": (0.0, "")}
-    for at, char in enumerate(core):
+    # Readings are chains of (earlier letters, letter), so that long words take no longer per letter.
+    best: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+    for at, char in enumerate(short):
         readings = [(char, 0.0)] if char.isalpha() else []
         readings += [(letter, DISGUISED) for letter in LOOKALIKES.get(char, "")]
-        again = at > 0 and core[at - 1] == char
-        if not readings:
-            if char in ".-_'":
+        again = at > 0 and short[at - 1] == char
+        if not readings and char != " ":
+            if char in _EDGES + "-_":
                 continue
             return core
-        step: dict[str, tuple[float, str]] = {}
-        for state, (score, text) in best.items():
-            options = [(state[1] + c, score + cost + model.log(state, c), text + c) for c, cost in readings]
+        spelt = char == " " and short[max(0, at - 2) : at - 1] in ("", " ") and short[at + 2 : at + 3] in ("", " ")
+        step: dict[str, tuple[float, tuple | None]] = {}
+        for state, (score, read) in best.items():
+            if char == " ":
+                options = [("^^", score + model.log(state, "$"), (read, " ")), (state, score + (SPELT if spelt else SPACED), read)]
+            else:
+                options = [(state[1] + c, score + cost + model.log(state, c), (read, c)) for c, cost in readings]
             if again:
-                options.append((state, score + REPEATED, text))
-            for key, value, read in options:
+                run = short[max(0, at - 2) : at + 3]
+                options.append((state, score + (REPEATED if char * 3 in run else DOUBLED), read))
+            for key, value, chain in options:
                 if key not in step or value > step[key][0]:
-                    step[key] = (value, read)
+                    step[key] = (value, chain)
         best = step
-    return max((score + model.log(state, "$"), text) for state, (score, text) in best.items())[1]
+    read, letters = max(((score + model.log(state, "$"), read) for state, (score, read) in best.items()), key=lambda x: x[0])[1], []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader:
@@ -117,10 +131,44 @@ class Reader:
     def __init__(self, counts: dict[str, int]):
         model = LetterModel(counts)
         self.words = Memo(lambda word: restore(word, model), 300_000)
+        self.spans = Memo(lambda span: self.open(model, span), 100_000)
+        self.ends = Memo(lambda word: (("^" + word)[-2:], word[:2]) if word else None, 300_000)
+        self.joined = Memo(lambda pair: self.joins(model, *pair), 1_000_000)
+
+    @staticmethod
+    def open(model: LetterModel, span: str) -> list[str]:
+        """The words of a span; single letters throughout may also be one word."""
+        words, pieces = restore(span, model).split(), span.split(" ")
+        return [*words, restore("".join(pieces), model)] if len(pieces) > 3 and max(map(len, pieces)) == 1 else words
+
+    @staticmethod
+    def joins(model: LetterModel, end: str, start: str) -> bool:
+        """Whether a blank between these letters is likelier inside a word than between two.
+
+        Letters further away have the same probability either way.  Between single
+        letters it depends on the blanks around, so the whole span is decoded.
+        A lone digit goes on with what follows it, not with the word before.
+        """
+        if end[0] == "^" and len(start) == 1:
+            return True
+        if not start[0].isalpha():
+            return False
+        first, second = (start + "$")[:2]
+        inside = SPACED + model.log(end, first) + model.log(end[1] + first, second)
+        return inside > model.log(end, "$") + model.log("^^", first) + model.log("^" + first, second)
 
     def read(self, text: str | None) -> set[str]:
-        text = _SPACED.sub(lambda m: re.sub(r"[ .\-_]", "", m.group()), (text or "").lower())
-        return set(map(self.words.__getitem__, set(text.split())))
+        """The words of a text one by one, and those that appear when blanks inside words are left out."""
+        tokens = (text or "").lower().split()
+        single = list(map(self.words.__getitem__, tokens))
+        found, ends, joined = set(single), list(map(self.ends.__getitem__, single)), self.joined
+        inner = [i for i, (a, b) in enumerate(zip(ends, ends[1:])) if a and b and joined[a[0], b[1]]]
+        start = 0
+        for k, i in enumerate(inner):
+            if k + 1 == len(inner) or inner[k + 1] > i + 1:
+                found.update(self.spans[" ".join(tokens[inner[start] : i + 2])])
+                start = k + 1
+        return found
 
 
 def letter_counts(docs: DataFrame) -> dict[str, int]:
