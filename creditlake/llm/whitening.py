@@ -77,36 +77,35 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             small = np.promote_types(np.min_scalar_type(x.min()), np.min_scalar_type(x.max()))
             kind = small if small.kind in "iu" else x.dtype
             yield pa.RecordBatch.from_pydict({
-                "n": pa.array([len(x)], pa.int64()), "sums": [x.sum(axis=0)],
+                "n": pa.array([len(x)], pa.int64()), "size": pa.array([x.shape[1]], pa.int64()),
                 "kind": [kind.str], "x": [x.astype(kind).tobytes()],
             })
 
 
 def distinct_blocks(vectors: DataFrame) -> DataFrame:
-    """The distinct vectors as a table of small matrices: (n, sums, kind, x), x in the narrowest number type."""
+    """The distinct vectors as a table of matrices with ``n`` rows and ``size`` columns, in the narrowest number type."""
     distinct = vectors.select("x").distinct()
-    return stored(distinct.mapInArrow(_packed, "n long, sums array<long>, kind string, x binary"), "vectors")
+    return stored(distinct.mapInArrow(_packed, "n long, size long, kind string, x binary"), "vectors")
 
 
-def _total(rows: DataFrame, array: str) -> np.ndarray:
-    """The sum of an array column over all rows, place by place."""
-    places = rows.select(F.posexplode(array)).groupBy("pos").agg(F.sum("col").alias("total"))
-    return np.array([row.total for row in places.orderBy("pos").collect()])
-
-
-def _pass_over(blocks: DataFrame, n: int, sums: np.ndarray, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """``part`` of the centred vectors, summed over all blocks."""
+def _pass_over(blocks: DataFrame, size: int, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    """``part`` of the vectors, summed over all blocks: first within each task, then over the tasks."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = 0.0
+        found = 0
         for batch in batches:
-            for kind, x in zip(batch.column(0), batch.column(1)):
-                whole = np.frombuffer(x.as_buffer(), kind.as_py()).reshape(-1, len(sums)).astype(np.int64)
-                found = found + part((n * whole - sums) / n)
+            for number, x in zip(batch.column(0), batch.column(1)):
+                whole = np.frombuffer(x.as_buffer(), number.as_py()).reshape(-1, size)
+                found = found + part(whole.astype(np.int64))
         if np.ndim(found):
             yield pa.RecordBatch.from_pydict({"part": [found.ravel()]})
 
-    return _total(blocks.select("kind", "x").mapInArrow(partial, "part array<double>"), "part")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"part": [sum(_matrix(b.column(0)).sum(axis=0) for b in batches if b.num_rows)]})
+
+    schema = f"part array<{kind}>"
+    total = blocks.select("kind", "x").mapInArrow(partial, schema).repartition(1).mapInArrow(add, schema)
+    return np.array(total.collect()[0].part)
 
 
 def _orthonormal(new: np.ndarray, *spaces: np.ndarray) -> np.ndarray:
@@ -216,14 +215,15 @@ def leading_eigenvectors(
 def fit_components(vectors: DataFrame, k: int = COMPONENTS) -> Components | None:
     """The ``k`` leading components of the distinct vectors, fewer if they vary in fewer directions."""
     blocks = distinct_blocks(vectors)
-    n = blocks.agg(F.sum("n")).first()[0]
+    n, size, shortest = blocks.agg(F.sum("n"), F.max("size"), F.min("size")).first()
     if not n:
         return None
-    sums = _total(blocks, "sums")
-    size = len(sums)
+    if size != shortest:
+        raise ValueError(f"the vectors have different lengths: {shortest} to {size}")
+    sums = _pass_over(blocks, size, lambda x: x.sum(axis=0), "long")
 
     def over_blocks(part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return _pass_over(blocks, n, sums, part) / n
+        return _pass_over(blocks, size, lambda x: part((n * x - sums) / n)) / n
 
     def product(columns: np.ndarray) -> np.ndarray:
         return over_blocks(lambda centred: centred.T @ (centred @ columns)).reshape(size, -1)
