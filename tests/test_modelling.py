@@ -146,23 +146,39 @@ def test_scoring_keeps_rows_and_labels_follow_scores(spark, sf, scratch_dir):
     assert bad.count() == 0
 
 
-def test_clustered_files_have_narrow_ranges(spark, sf, scratch_dir):
+def _file_ranges(path, columns):
+    """(minimum, maximum) of each column, as each file's footer tells it."""
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".parquet"):
+            meta = pq.ParquetFile(os.path.join(path, name)).metadata
+            names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+            found = [meta.row_group(0).column(names.index(c)).statistics for c in columns] if meta.num_rows else []
+            yield [(stats.min, stats.max) for stats in found]
+
+
+def test_every_clustered_file_has_a_narrow_range_of_both_columns(spark, sf, scratch_dir):
     lake = Lake(spark, scratch_dir)
     modelling.risk_scoring(spark, sf, lake_root=scratch_dir)
     before = lake.read(modelling.PREDICTIONS_TABLE)
-    out = modelling.cluster_predictions(lake, files=8)
+    # Scores of this small table hardly reach the threshold, so a fifth of the customers get the other label here.
+    mixed = before.withColumn("predicted_risk_label", (F.crc32("customer_id") % 5 == 0).cast("int"))
+    before = lake.replace(mixed, modelling.PREDICTIONS_TABLE)
+    out = modelling.cluster_predictions(lake, files=16)
     assert out.exceptAll(before).count() == 0 and before.exceptAll(out).count() == 0
-    path = lake.current_path(modelling.PREDICTIONS_TABLE)
-    files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
-    label_ranges = 0
-    for f in files:
-        meta = pq.ParquetFile(f).metadata
-        if meta.num_rows == 0:
-            continue
-        names = [meta.schema.column(i).name for i in range(meta.num_columns)]
-        stats = meta.row_group(0).column(names.index("predicted_risk_label")).statistics
-        label_ranges += int(stats.min != stats.max)
-    assert label_ranges <= 1
+    customers = sorted(row[0] for row in before.select("customer_id").distinct().collect())
+    place = {customer: i for i, customer in enumerate(customers)}
+    ranges = [found for found in _file_ranges(lake.current_path(modelling.PREDICTIONS_TABLE), modelling.CLUSTER_COLUMNS) if found]
+    assert 8 <= len(ranges) <= 40
+    for labels, ids in ranges:
+        assert labels[0] == labels[1]
+        assert place[ids[1]] - place[ids[0]] < 0.35 * len(customers)
+
+
+def test_a_value_that_fills_several_files_is_spread(spark, scratch_dir):
+    rows = spark.range(4000).select("id", F.when(F.col("id") < 3000, "hot").otherwise(F.col("id").cast("string")).alias("customer"))
+    stored = Lake(spark, scratch_dir).replace(rows, "lab.rows")
+    sizes = clustered(stored, ["customer"], files=8).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row[1] for row in sizes) == 4000 and max(row[1] for row in sizes) < 800
 
 
 def test_layout_preserves_rows(spark):
