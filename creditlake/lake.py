@@ -15,20 +15,32 @@ Two kinds of table are supported:
   a new, numbered ``_CURRENT`` file names it only after the write has
   committed, and the highest number counts.  Readers never see a half-written table and a failed rewrite
   leaves the previous version in place.
+* **Merged tables** (``merge``): as replaced tables, but the rows are dealt into
+  parts by their keys, and ``_CURRENT`` names one folder per part.  A merge reads
+  and rewrites only the parts that its keys fall into.
+
+Folders that earlier runs wrote are never deleted here.  ``superseded`` lists
+those that no table names any more, for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 _POINTER = "_CURRENT"
 # Versions of a table that one run leaves in place: the current one, and the one that earlier frames may still read.
 _KEPT_VERSIONS = 2
+# The column by which the files of a merged table are foldered, and how many parts it has unless told otherwise.
+_PART = "_part"
+MERGE_PARTS = 64
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -149,10 +161,13 @@ class Lake:
 
     # -- replaced tables -------------------------------------------------
     def current_path(self, table: str) -> str | None:
-        pointer = _read_text(self.spark, f"{self.table_dir(table)}/{_POINTER}")
-        if pointer is None:
-            return None
-        return f"{self.table_dir(table)}/{pointer.strip()}"
+        """The first folder that holds the table now; None if it has none."""
+        return next(iter(self.current_folders(table)), None)
+
+    def current_folders(self, table: str) -> list[str]:
+        """The folders that hold the table now: one, or one per part of a merged table."""
+        pointer = _read_text(self.spark, f"{self.table_dir(table)}/{_POINTER}") or ""
+        return [f"{self.table_dir(table)}/{line}" for line in pointer.split()]
 
     def has(self, table: str) -> bool:
         """Whether ``table`` is stored here, replaced or appended to."""
@@ -185,13 +200,78 @@ class Lake:
         if comment is not None:
             _write_text(self.spark, f"{target}/_COMMENT", comment)
         _write_text(self.spark, f"{self.table_dir(table)}/{_POINTER}", version)
-        written = self._written.setdefault(table, [])
-        written.append(target)
-        while len(written) > _KEPT_VERSIONS:
-            fs, superseded = _hadoop_fs(self.spark, written.pop(0))
-            fs.delete(superseded, True)
+        self._drop_own_versions(table, target)
         return self.read(table, fmt=fmt, schema=df.schema)
 
+    def _drop_own_versions(self, name: str, newest: str) -> None:
+        """Delete what this run wrote for ``name`` before its last versions."""
+        written = self._written.setdefault(name, [])
+        written.append(newest)
+        while len(written) > _KEPT_VERSIONS:
+            fs, folder = _hadoop_fs(self.spark, written.pop(0))
+            fs.delete(folder, True)
+
+    def merge(
+        self,
+        updates: DataFrame,
+        table: str,
+        keys: list[str],
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        parts: int = MERGE_PARTS,
+    ) -> DataFrame:
+        """Merge ``updates`` into ``table`` and return the table.
+
+        ``combine(current, updates)`` gives the new rows from the current rows, or
+        None, and the new ones; it must treat each key by itself.  Only parts that
+        hold a key of ``updates`` are read and written.  The number of parts is
+        fixed by the first merge.
+        """
+        root, before, old = self.table_dir(table), None, {}
+        for folder in self.current_folders(table):
+            _, is_part, number = folder.rpartition(f"/{_PART}=")
+            if is_part:
+                old[int(number)] = folder
+        stored_parts = _read_text(self.spark, f"{root}/_PARTS")
+        if stored_parts is None:
+            _write_text(self.spark, f"{root}/_PARTS", str(parts))
+        part = F.pmod(F.xxhash64(*[F.col(key) for key in keys]), F.lit(int(stored_parts or parts))).cast("int")
+        if old:
+            touched = {row[0] for row in updates.select(part).distinct().collect()}
+            reread = [folder for number, folder in old.items() if number in touched]
+            before = self.spark.read.schema(updates.schema).parquet(*reread) if reread else None
+        else:  # The first merge writes every part, also of a table that was replaced as a whole before.
+            touched = set(range(int(stored_parts or parts)))
+            before = self.read(table) if self.current_folders(table) else None
+        if touched:
+            version = f"v-{uuid.uuid4().hex[:16]}"
+            merged = combine(before, updates).withColumn(_PART, part)
+            merged.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{root}/{version}")
+            new = {int(name.split("=")[1]): f"{version}/{name}" for name in self._folders(f"{root}/{version}", f"{_PART}=")}
+            kept = {number: folder.removeprefix(f"{root}/") for number, folder in old.items() if number not in touched}
+            _write_text(self.spark, f"{root}/{_POINTER}", "\n".join((kept | new).values()))
+            for number, folder in new.items():
+                self._drop_own_versions(f"{table}/{number}", f"{root}/{folder}")
+        if not self.current_folders(table):
+            return self.spark.createDataFrame([], updates.schema)
+        return self.read(table, schema=updates.schema)
+
+    def _folders(self, path: str, prefix: str, before_ms: float = float("inf")) -> list[str]:
+        """Names of the folders in ``path`` that start with ``prefix`` and have not changed since ``before_ms``."""
+        fs, folder = _hadoop_fs(self.spark, path)
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        return sorted(s.getPath().getName() for s in found
+                      if s.getPath().getName().startswith(prefix) and s.getModificationTime() <= before_ms)
+
+    def superseded(self, table: str, older_than_days: float = 7.0) -> list[str]:
+        """Folders of ``table`` written at least so long ago that the table no longer names."""
+        root, current = self.table_dir(table), set(self.current_folders(table))
+        limit = (time.time() - older_than_days * 86_400) * 1000
+        found = []
+        for version in self._folders(root, "v-", limit):
+            parts = self._folders(f"{root}/{version}", f"{_PART}=", limit)
+            found += [f"{root}/{version}/{name}" for name in parts] or [f"{root}/{version}"]
+        return [folder for folder in found if folder not in current]
+
     def publish(self, table: str) -> DataFrame:
         """Name the current version of ``table`` in the session's catalog, with its comment.
 
@@ -215,11 +295,11 @@ class Lake:
 
     def read(self, table: str, fmt: str = "parquet", schema=None) -> DataFrame:
         """Snapshot of a replaced table, or of an append table if never replaced."""
-        path = self.current_path(table) or f"{self.table_dir(table)}/data"
+        folders = self.current_folders(table)
         reader = self.spark.read.format(fmt)
-        if schema is not None and fmt != "parquet":
+        if schema is not None and (fmt != "parquet" or len(folders) > 1):
             reader = reader.schema(schema)
-        return reader.load(path)
+        return reader.load(folders or f"{self.table_dir(table)}/data")
 
     # -- append tables ---------------------------------------------------
     def append_path(self, table: str) -> str:

@@ -1,9 +1,9 @@
 """Current-state tables kept up to date from a cleaned feed's stream.
 
 Each micro-batch of new cleaned versions is merged into the stored
-current-state table (newest version per key wins).  The merge is
-idempotent, so a micro-batch replayed after a failure leaves the table as
-it was.
+current-state table (newest version per key wins).  It rewrites only the parts
+of the table that its keys fall into.  The merge is idempotent, so a
+micro-batch replayed after a failure leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from creditlake.streaming.feeds import Feed
 
 def merge_batch(lake: Lake, table: str, updates: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
     """Merge one batch of versions into ``table`` (created on first use)."""
-    current = lake.read(table) if lake.current_path(table) else None
-    return lake.replace(upsert_latest(current, updates, keys, ts_col), table)
+    return lake.merge(updates, table, keys, lambda current, new: upsert_latest(current, new, keys, ts_col))
 
 
 def maintain_latest(lake: Lake, feed: Feed, table: str, keys: list[str], ts_col: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.money import exact_sum
 from creditlake.lake import Lake
+from creditlake.operators.versions import upsert_latest
 from creditlake.plans import clv, governance, loads
 from creditlake.sources.files import read_table
 
@@ -23,6 +24,37 @@ def test_a_run_deletes_only_its_own_superseded_versions(spark, scratch_dir):
     assert len(_versions(lake, "gold.t")) == 3 and set(earlier) < set(_versions(lake, "gold.t"))
 
 
+def _newest(current, new):
+    return upsert_latest(current, new, ["id"], "version")
+
+
+def test_a_merge_of_few_keys_rewrites_few_parts(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    rows = spark.range(500).select("id", F.lit(1).alias("version"), F.concat(F.lit("v"), "id").alias("text"))
+    assert lake.merge(rows, "gold.t", ["id"], _newest, parts=16).count() == 500
+    before = set(lake.current_folders("gold.t"))
+    few = spark.createDataFrame([(3, 2, "new"), (4, 0, "old"), (1000, 1, None)], "id long, version int, text string")
+    for _ in range(2):  # Merging again changes nothing.
+        merged = Lake(spark, scratch_dir).merge(few, "gold.t", ["id"], _newest)
+        found = {row.id: row.text for row in merged.collect()}
+        assert found == {i: f"v{i}" for i in range(500)} | {3: "new", 1000: None}
+    after = set(lake.current_folders("gold.t"))
+    assert len(before) == len(after) == 16 and 1 <= len(after - before) <= 3
+    # Nothing is deleted that an earlier run wrote; what no table names any more is listed.
+    assert before - after <= set(lake.superseded("gold.t", older_than_days=0)) and not lake.superseded("gold.t")
+    assert not after & set(lake.superseded("gold.t", older_than_days=0))
+    assert all(os.path.isdir(folder) for folder in before)
+
+
+def test_merging_into_a_replaced_or_an_empty_table(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    rows = spark.range(5).select("id", F.lit(1).alias("version"))
+    lake.replace(rows, "gold.whole")
+    assert lake.merge(rows.selectExpr("id + 3 AS id", "version"), "gold.whole", ["id"], _newest).count() == 8
+    assert lake.merge(rows.limit(0), "gold.none", ["id"], _newest).count() == 0
+    assert lake.merge(rows, "gold.none", ["id"], _newest).count() == 5
+
+
 def test_a_published_table_has_a_name_and_a_comment(spark, tiny):
     stored = clv.clv_segments(spark, tiny)
     again = clv.clv_segments(spark, tiny)
