@@ -12,7 +12,6 @@ the options of the live source as ``api``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditlake import schemas
 from creditlake.lake import Lake
@@ -79,12 +78,14 @@ def historic_score_backfill(
 ) -> DataFrame:
     """Every score entry of the paged score API, stored as a JSON snapshot that replaces the last.
 
-    Reads the stored response log, or the live API with the options ``api``.
+    Reads the stored response log, or the live API with the options ``api``.  What the
+    live API sent is stored as it came, and the snapshot ends at its first empty page.
     """
     lake = Lake.at(spark, lake_root, "score-backfill")
     if api:
         partner_api.register(spark)
-        entries = spark.read.format("paged_api").options(**api).load()
+        received = lake.replace(spark.read.format("paged_api").options(**api).load(), "bronze.credit_score_pages")
+        entries = partner_api.before_first_empty_page(received)
     else:
         entries = score_entries(read_table(spark, source_dir, "score_pages", schemas.SCORE_PAGE_RESPONSE))
     return lake.replace(entries, "bronze.credit_scores", fmt="json")
@@ -125,16 +126,16 @@ def incremental_risk_load(
 ) -> DataFrame:
     """Land risk pulls made since the stored cursor, then stream them into raw and cleaned tables.
 
-    With the options ``api``, changes come from the live risk API instead.
+    With the options ``api``, each run pulls the changes from the live risk API and
+    lands them in the same way before they are loaded.
     """
     lake = Lake.at(spark, lake_root, "incremental-risk")
     if api:
         partner_api.register(spark)
+        landing = lake.landing("risk_api")
         changes = spark.readStream.format("api_changes").options(**api).load()
-        pulled = changes.withColumns({"pulled_at": F.current_timestamp(), "batch_file": F.lit(None).cast("string")})
-        lake.append_stream(pulled, feeds.RISK.raw_table, query=f"{feeds.RISK.raw_table}.api")
-        feeds.refresh_clean(lake, feeds.RISK)
-        return lake.snapshot(feeds.RISK.clean_table, feeds.RISK.schema)
+        risk_pulls.land_changes(changes, landing, lake.checkpoint("risk_api.pulls"))
+        return feeds.load_feed(spark, lake, feeds.RISK, landing, fmt="json")
     records = read_table(spark, source_dir, "risk_scores",
                          schemas.with_fields(schemas.RISK, *schemas.PULL))
     landing = lake.landing("risk")

@@ -3,8 +3,11 @@
 ``paged_api`` (batch) reads a paged JSON API: page 1, 2, ... until the first
 empty page.  The driver only locates the last page, by doubling and then
 bisection (a logarithmic number of requests); executors then fetch page
-ranges in parallel.  A failed request is retried with backoff and raises
-once retries are exhausted, so an outage never passes for the end of the data.
+ranges in parallel.  That search can miss an empty page between filled ones, so
+a task that meets one says so in a row without a position, and
+``before_first_empty_page`` leaves out what lies behind it.  A failed request is
+retried with backoff and raises once retries are exhausted, so an outage never
+passes for the end of the data.
 
 ``api_changes`` (stream) reads records changed since a cursor.  The cursor
 is the stream's offset, so the query checkpoint stores it between runs.
@@ -29,7 +32,8 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -152,7 +156,7 @@ class PagedApiReader(DataSourceReader):
         return _call(self.options, {"page": page}, self.items)
 
     def last_page(self) -> int:
-        """The last non-empty page (0 when page 1 is empty)."""
+        """A non-empty page that an empty one follows (0 when page 1 is empty)."""
         if not self._entries(1):
             return 0
         low, high = 1, 2
@@ -173,15 +177,22 @@ class PagedApiReader(DataSourceReader):
         return ranges or [PageRange(1, 1)]
 
     def read(self, partition: PageRange):
-        """One Arrow batch per page."""
+        """One Arrow batch per page, up to the first empty one, which gives a row without a position."""
         fields = [f for f in self.schema.fields if f.name not in ("page", "position")]
         for page in range(partition.start, partition.end):
             rows = []
             for position, item in enumerate(self._entries(page)):
                 item = item if isinstance(item, dict) else {}
                 rows.append((page, position, *[_convert(item.get(f.name), f.dataType) for f in fields]))
-            if rows:
-                yield _record_batch(rows, self.schema)
+            yield _record_batch(rows or [(page, None, *[None] * len(fields))], self.schema)
+            if not rows:
+                return
+
+
+def before_first_empty_page(entries: DataFrame) -> DataFrame:
+    """The entries of the pages before the first empty one.  ``entries`` should be stored, as it is read twice."""
+    empty = entries.filter("position IS NULL").agg(F.min("page")).scalar()
+    return entries.filter(F.col("position").isNotNull() & F.coalesce(F.col("page") < empty, F.lit(True)))
 
 
 class PagedApiDataSource(DataSource):

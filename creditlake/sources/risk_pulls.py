@@ -37,6 +37,23 @@ def pull_name(pulled_at: F.Column) -> F.Column:
     return F.concat(F.lit("risk_data_"), F.date_format(pulled_at, PULL_STAMP))
 
 
+def land_changes(changes: DataFrame, landing_dir: str, checkpoint: str) -> None:
+    """Pull what a stream of changes has now, and land it as JSON under the pull's own timestamped name.
+
+    The pull time is that of the micro-batch, which the checkpoint keeps.  A pull
+    that failed half-way is repeated under its name, and readers of the folder see its
+    files once.
+    """
+    pulled = changes.withColumn("pulled_at", F.current_timestamp()).withColumns(
+        {"batch_file": F.concat(pull_name(F.col("pulled_at")), F.lit(".json")), "pull": pull_name(F.col("pulled_at"))}
+    )
+    query = (
+        pulled.writeStream.format("json").partitionBy("pull").option("timestampFormat", _ISO)
+        .option("path", landing_dir).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
 def land_pulls(
     spark: SparkSession,
     records: DataFrame,

@@ -41,6 +41,16 @@ def test_paged_source_with_no_pages(spark, scratch_dir):
     assert df.count() == 0
 
 
+def test_the_scan_ends_at_the_first_empty_page(spark, scratch_dir):
+    _pages(scratch_dir, 9, 2)
+    with open(os.path.join(scratch_dir, "page-3.json"), "w") as f:
+        json.dump({"page": 3, "scores": []}, f)
+    for per_task in ("1", "2", "50"):
+        options = {"url": scratch_dir, "fetcher": FETCHER, "pages_per_task": per_task}
+        found = loads.historic_score_backfill(spark, "", api=options).collect()
+        assert sorted((row.page, row.position) for row in found) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+
+
 def _record(customer, stamp):
     # Made-up risk change record for the test.
     return {"customer_id": customer, "risk_score": 0.4, "risk_category": "low", "risk_score_timestamp": stamp}
@@ -64,10 +74,18 @@ def test_risk_load_from_the_api_keeps_its_cursor_between_runs(spark, scratch_dir
         loaded = loads.incremental_risk_load(spark, "", os.path.join(scratch_dir, "lake"), api=options)
         return sorted(r.customer_id for r in loaded.collect())
 
+    def pulls():
+        landed = os.path.join(scratch_dir, "lake", "landing", "risk_api")
+        return {name: [row.customer_id for row in spark.read.json(os.path.join(landed, name)).collect()]
+                for name in sorted(os.listdir(landed)) if name.startswith("pull=")}
+
     assert run() == ["CU2", "CU4"]
+    assert [sorted(found) for found in pulls().values()] == [["CU2", "CU4"]]
     _write(api, records + [_record("CU9", datetime.now(timezone.utc).isoformat())])
     assert run() == ["CU2", "CU4", "CU9"]
+    # Each pull is kept under its own time, and a pull without changes leaves none.
     assert run() == ["CU2", "CU4", "CU9"]
+    assert [sorted(found) for found in pulls().values()] == [["CU2", "CU4"], ["CU9"]]
 
 
 def test_changes_are_split_without_gaps_or_overlap(scratch_dir):
