@@ -6,4 +6,4 @@ applies credit-risk classifiers, reports on compute and storage cost, and
 publishes masked, audited and shareable datasets.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

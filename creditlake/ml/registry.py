@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ RUNS_TABLE = "ml.model_runs"
 REGISTRY_TABLE = "ml.model_registry"
 PREPARED_TABLE = "ml.prepared_features"
 RUN_COLUMNS = "experiment string, run_id string, model string, accuracy double, precision double, " \
-              "recall double, f1_score double, model_path string"
+              "recall double, f1_score double, model_path string, compared_at timestamp"
 
 
 def compare_models(
@@ -42,7 +43,7 @@ def compare_models(
     once; each caches its training instances, so lower it when the
     training table is a large share of executor memory.
     """
-    spark = lake.spark
+    spark, compared_at = lake.spark, datetime.now(timezone.utc)
     preparation = features.fit_preparation(train)
     train, test = (
         lake.replace(preparation.transform(rows).select(models.LABEL, "features"), f"{PREPARED_TABLE}_{part}")
@@ -56,7 +57,7 @@ def compare_models(
         models.with_preparation(preparation, classifier).write().overwrite().save(path)
         preds = models.predict(classifier, test, keep=[F.col(models.LABEL).alias("label")])
         m = classification_metrics(preds).first()
-        return (experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path)
+        return (experiment, run_id, name, m.accuracy, m.precision, m.recall, m.f1_score, path, compared_at)
 
     # The candidates are independent, so their Spark jobs are submitted
     # concurrently and share the cluster instead of queueing one by one.
@@ -68,6 +69,16 @@ def compare_models(
     return runs
 
 
+def last_comparison(lake: Lake, experiment: str) -> DataFrame | None:
+    """The runs that the experiment recorded last, or None if it has none."""
+    path = lake.append_path(RUNS_TABLE)
+    if not path_exists(lake.spark, path):
+        return None
+    runs = lake.spark.read.parquet(path).filter(F.col("experiment") == experiment)
+    last = runs.agg(F.max("compared_at")).first()[0]
+    return None if last is None else runs.filter(F.col("compared_at") == F.lit(last))
+
+
 def promote(lake: Lake, model_name: str, stage: str, model_path: str) -> None:
     """Assign a saved model to a stage (the latest assignment wins)."""
     row = lake.spark.createDataFrame(

@@ -5,10 +5,13 @@ from other libraries that expose ``predict_proba``: the model is broadcast
 once and applied to Arrow batches by a vectorised pandas UDF.
 """
 
+import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +38,14 @@ def probability_udf(spark: SparkSession, model) -> Callable[..., Column]:
     """A function of feature columns that gives the model's probability of high risk.
 
     ``model`` has ``predict_proba``, as classifiers of many Python libraries
-    do.  A task unpacks it once and then feeds it batch after batch.
+    do, or is such a classifier as it was pickled.  A task unpacks it once and
+    then feeds it batch after batch.
     """
-    packed = spark.sparkContext.broadcast(model)
+    packed = spark.sparkContext.broadcast(model if isinstance(model, bytes) else cloudpickle.dumps(model))
 
     @F.pandas_udf("double")
     def high_risk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        classifier = packed.value
+        classifier = pickle.loads(packed.value)
         for features in batches:
             yield pd.Series(classifier.predict_proba(np.column_stack(features))[:, 1])
 
@@ -49,8 +53,11 @@ def probability_udf(spark: SparkSession, model) -> Callable[..., Column]:
 
 
 def with_udf_score(rows: DataFrame, udf, features: list[str], threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
-    """Score rows with a ``probability_udf`` over the named feature columns."""
-    cols: list[Column] = [F.col(c).cast("double") for c in features]
-    return rows.withColumn("predicted_risk_score", udf(*cols)).withColumn(
+    """Score rows with a ``probability_udf`` over the named feature columns, missing features as 0.
+
+    Score and label are null where the model gives no number.
+    """
+    cols: list[Column] = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]
+    return rows.withColumn("predicted_risk_score", F.nullif(udf(*cols), F.lit(math.nan))).withColumn(
         "predicted_risk_label", threshold_label("predicted_risk_score", threshold)
     )

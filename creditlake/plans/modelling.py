@@ -21,12 +21,15 @@ from creditlake.plans import feeds, loads
 from creditlake.streaming.scoring import score_changed_customers
 
 EXPERIMENT = "/CustomerRiskModeling"
+DEFAULT_EXPERIMENT = f"{EXPERIMENT}/default"
 MODEL_NAME = "customer_risk_classifier"
 TRAINING_TABLE = "silver.ml_dataset"
 SPLIT_TABLE = "silver.ml_dataset_split"
 PREDICTIONS_TABLE = "gold.customer_risk_predictions"
 CLUSTER_COLUMNS = ["predicted_risk_label", "customer_id"]
 OUTPUT_KEYS = ["customer_id", "risk_score_timestamp"]
+# What a classifier of another library is given, in this order.
+EXTERNAL_FEATURES = ["txn_count", "avg_txn_amount", "max_txn_amount"]
 
 
 def build_training(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,6 +97,11 @@ def train_svm_risk(spark: SparkSession, source_dir: str, lake_root: str | None =
     return _fit_and_predict(spark, source_dir, "SVM", lake_root, by_threshold=False)
 
 
+def train_kernel_svm_risk(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """SVM with a curved boundary and calibrated probabilities, predicting test rows."""
+    return _fit_and_predict(spark, source_dir, models.KERNEL_SVM, lake_root, by_threshold=False)
+
+
 def naive_bayes_risk_fit(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Gaussian naive Bayes parameters: class priors, per-feature means and population variances.
 
@@ -147,7 +155,7 @@ def production_model(spark: SparkSession, source_dir: str, lake: Lake | None = N
     split = _split_table(spark, source_dir, reg)
     runs = registry.compare_models(
         reg, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test"),
-        names=["LogisticRegression"], experiment=EXPERIMENT,
+        names=["LogisticRegression"], experiment=DEFAULT_EXPERIMENT,
     )
     registry.promote(reg, MODEL_NAME, stage, runs.first().model_path)
     return registry.load_stage(reg, MODEL_NAME, stage)
@@ -190,11 +198,17 @@ def cluster_risk_predictions(spark: SparkSession, source_dir: str, lake_root: st
 def risk_model_promotion(
     spark: SparkSession, source_dir: str, model: str | None = None, lake_root: str | None = None
 ) -> DataFrame:
-    """Compare the models and put one into production: ``model``, or the one with the highest f1_score.
+    """Put a compared model into production: ``model``, or the one with the highest f1_score.
 
-    A name that was not compared is an error and leaves the stages as they were.
+    Takes the last comparison recorded in ``lake_root``, or in the registry of
+    ``source_dir``, and compares the models only if there is none.  A name that was
+    not compared is an error and leaves the stages as they were.
     """
-    runs = risk_model_comparison(spark, source_dir, lake_root).orderBy(F.desc("f1_score"), "model").collect()
+    lake = Lake(spark, lake_root) if lake_root else registry_lake(spark, source_dir)
+    compared = registry.last_comparison(lake, EXPERIMENT)
+    if compared is None:
+        compared = risk_model_comparison(spark, source_dir, lake.root)
+    runs = compared.orderBy(F.desc("f1_score"), "model").collect()
     chosen = next((run for run in runs if model in (None, run.model)), None)
     if chosen is None:
         raise ValueError(f"no compared model is named {model!r}")
@@ -205,6 +219,17 @@ def risk_model_promotion(
     )
 
 
+def external_model_scoring(spark: SparkSession, source_dir: str, model_file: str) -> DataFrame:
+    """Every training row scored by a classifier of another library, as it was pickled to ``model_file``.
+
+    The file must be trusted, as unpickling runs code.  The classifier gets
+    transaction count, average and maximum amount, and is not trained.
+    """
+    saved = spark.read.format("binaryFile").load(model_file).select("content").first()
+    udf = scoring.probability_udf(spark, bytes(saved.content))
+    return scoring.with_udf_score(build_training(spark, source_dir), udf, EXTERNAL_FEATURES)
+
+
 def streaming_risk_scoring(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load newly landed profiles, transactions and risk scores, and score the customers they concern."""
     lake = Lake.at(spark, lake_root, "streaming-scoring")

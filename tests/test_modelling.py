@@ -3,12 +3,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from creditlake.lake import Lake
-from creditlake.ml import dataset, registry
+from creditlake.ml import dataset, models, registry
+from creditlake.ml.dataset import train_test_split
 from creditlake.ml.evaluation import area_under_roc, classification_metrics
-from creditlake.ml.scoring import probability_udf, with_udf_score
+from creditlake.ml.scoring import probability_udf, score, with_udf_score
 from creditlake.operators.layout import clustered
 from creditlake.plans import feeds, modelling
 from creditlake.streaming.feeds import CUSTOMERS, RISK, TRANSACTIONS, load_feed
@@ -204,7 +206,6 @@ def test_probability_udf_scores_in_batches(spark):
 
 
 def test_comparison_metrics_follow_from_saved_models(spark, sf, scratch_dir):
-    from pyspark.ml import PipelineModel
     runs = modelling.risk_model_comparison(spark, sf, lake_root=scratch_dir).collect()
     split = Lake(spark, scratch_dir).read(modelling.SPLIT_TABLE)
     test = split.filter("split = 'test'")
@@ -255,7 +256,32 @@ def test_a_new_transaction_alone_gives_a_new_score(spark, sf, scratch_dir):
     assert [(r.txn_count, r.avg_txn_amount, r.max_txn_amount) for r in both] == [(1, 10.0, 10.0), (2, 20.0, 30.0)]
 
 
-def test_promoted_model_scores(spark, tiny, scratch_dir):
+def test_kernel_svm_learns_a_curved_boundary(spark, sf, scratch_dir):
+    split = train_test_split(modelling.build_training(spark, sf))
+    low, high = split.select("customer_id", "avg_txn_amount").distinct().approxQuantile("avg_txn_amount", [0.25, 0.75], 0.001)
+    # Made-up labels: only customers with middling amounts are a high risk.
+    middle = F.coalesce(F.col("avg_txn_amount").between(low, high), F.lit(False)).cast("int")
+    rows = Lake(spark, scratch_dir).replace(split.withColumn("is_high_risk", middle), "lab.curved")
+    label = F.col("is_high_risk").alias("label")
+
+    def area(name):
+        fitted = models.fit(name, rows.filter("split = 'train'"))
+        return area_under_roc(models.predict(fitted, rows.filter("split = 'test'"), keep=[label]))
+
+    assert area("KernelSVM") > 0.9 > 0.7 > area("SVM")
+    real = modelling.train_kernel_svm_risk(spark, sf)
+    assert area_under_roc(real) > 0.55 and set(real.columns) == {"customer_id", "risk_score_timestamp", "label", "probability", "prediction"}
+
+
+def test_promoted_model_scores(spark, tiny, scratch_dir, monkeypatch):
+    stages = modelling.risk_model_promotion(spark, tiny, model="RandomForest", lake_root=scratch_dir).collect()
+    monkeypatch.setattr(models, "fit_classifier", lambda *_: pytest.fail("a promotion trains nothing"))
+    moved = modelling.risk_model_promotion(spark, tiny, model="NaiveBayes", lake_root=scratch_dir).collect()
+    assert {r.model_path for r in moved} == {r.model_path for r in stages} and [r.model for r in moved if r.stage] == ["NaiveBayes"]
+    scored = modelling.risk_scoring(spark, tiny)
+    chosen = PipelineModel.load(next(r.model_path for r in moved if r.stage))
+    expected = score(scored.drop("predicted_risk_score", "predicted_risk_label"), chosen)
+    assert scored.exceptAll(expected).count() == 0
     stages = modelling.risk_model_promotion(spark, tiny, model="RandomForest", lake_root=scratch_dir).collect()
     assert [r.model for r in stages if r.stage] == ["RandomForest"] and len(stages) == 5
     with pytest.raises(ValueError):
