@@ -189,6 +189,18 @@ class Lake:
         run replaces a table many times, as streams do, it deletes the versions
         that it wrote itself, except for the last two.
         """
+        self._switch(table, self._write_version(df, table, fmt, partition_by, comment, options))
+        return self.read(table, fmt=fmt, schema=df.schema)
+
+    def replace_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables, none before the new versions of all are complete."""
+        written = {table: self._write_version(df, table) for table, df in tables.items()}
+        for table, version in written.items():
+            self._switch(table, version)
+        return {table: self.read(table) for table in tables}
+
+    def _write_version(self, df: DataFrame, table: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                       comment: str | None = None, options: dict[str, str] | None = None) -> str:
         version = f"v-{uuid.uuid4().hex[:16]}"
         target = f"{self.table_dir(table)}/{version}"
         writer = df.write.mode("errorifexists").format(fmt)
@@ -199,9 +211,11 @@ class Lake:
         writer.save(target)
         if comment is not None:
             _write_text(self.spark, f"{target}/_COMMENT", comment)
+        return version
+
+    def _switch(self, table: str, version: str) -> None:
         _write_text(self.spark, f"{self.table_dir(table)}/{_POINTER}", version)
-        self._drop_own_versions(table, target)
-        return self.read(table, fmt=fmt, schema=df.schema)
+        self._drop_own_versions(table, f"{self.table_dir(table)}/{version}")
 
     def _drop_own_versions(self, name: str, newest: str) -> None:
         """Delete what this run wrote for ``name`` before its last versions."""

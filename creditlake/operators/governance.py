@@ -74,17 +74,21 @@ def held_privileges(audit: DataFrame) -> DataFrame:
     return latest.filter("is_grant").drop("is_grant")
 
 
-def group_members(audit: DataFrame) -> DataFrame:
-    """(group_name, member) pairs whose latest membership event is an add."""
+def membership_events(audit: DataFrame) -> DataFrame:
+    """(group_name, member, is_member, timestamp, event_id) per addition or removal."""
     ok = _succeeded(audit).filter(F.col("action_name").isin("addPrincipalToGroup", "removePrincipalFromGroup"))
-    events = ok.select(
+    return ok.select(
         F.col("request_params.group_name").alias("group_name"),
         F.col("request_params.principal").alias("member"),
         (F.col("action_name") == "addPrincipalToGroup").alias("is_member"),
         "timestamp",
         "event_id",
     ).filter(F.col("group_name").isNotNull() & F.col("member").isNotNull())
-    return _latest(events, ["group_name", "member"], "is_member").filter("is_member").drop("is_member")
+
+
+def group_members(audit: DataFrame) -> DataFrame:
+    """(group_name, member) pairs whose latest membership event is an add."""
+    return _latest(membership_events(audit), ["group_name", "member"], "is_member").filter("is_member").drop("is_member")
 
 
 def known_users(audit: DataFrame) -> DataFrame:

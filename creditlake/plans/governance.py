@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditlake import schemas
 from creditlake.functions.masking import mask_email, register_sql_functions
 from creditlake.lake import Lake
-from creditlake.operators import governance
+from creditlake.operators import access, governance
 from creditlake.operators.segments import clv_segments
 from creditlake.operators.versions import latest_per_key
 from creditlake.plans import current_state, feeds
@@ -80,6 +80,11 @@ def grant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return governance.grant_audit(_audit(spark, source_dir))
 
 
+def reads_without_grant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Table reads by users who did not hold SELECT on the table at that moment."""
+    return access.reads_without_grant(_audit(spark, source_dir))
+
+
 def sensitive_query_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queries on customer_profiles mentioning ssn in any case."""
     return governance.sensitive_queries(read_table(spark, source_dir, "query_history"))
@@ -221,3 +226,30 @@ SELECT DISTINCT * FROM (
   SELECT u.user_name, h.object_name, h.privilege FROM users u JOIN held h ON h.principal = 'PUBLIC'
 )
 """
+
+# Each read against the last change of every way to the privilege before it.
+READS_WITHOUT_GRANT_SQL = """
+WITH log AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp", event_id) AS place FROM audit_log WHERE response_status = 200
+), grants AS (
+  SELECT request_params.principal AS principal, object_name, place, action_name <> 'REVOKE' AS held FROM log
+  WHERE action_name = 'GRANT_SELECT'
+     OR (action_name IN ('GRANT', 'REVOKE') AND request_params.privilege IN ('SELECT', 'ALL PRIVILEGES'))
+), members AS (
+  SELECT request_params.group_name AS principal, request_params.principal AS member, place,
+         action_name = 'addPrincipalToGroup' AS held FROM log
+  WHERE action_name IN ('addPrincipalToGroup', 'removePrincipalFromGroup')
+), reads AS (
+  SELECT * FROM log WHERE action_name = 'getTable' AND user_email IS NOT NULL AND object_name IS NOT NULL
+), groups_then AS (
+  SELECT r.place, m.principal FROM reads r JOIN members m ON m.member = r.user_email AND m.place < r.place
+  GROUP BY r.place, m.principal HAVING arg_max(m.held, m.place)
+), holders AS (
+  SELECT place, user_email AS principal FROM reads UNION ALL SELECT place, 'PUBLIC' FROM reads UNION ALL SELECT * FROM groups_then
+), excused AS (
+  SELECT r.place FROM reads r JOIN holders h ON h.place = r.place
+  JOIN grants g ON g.principal = h.principal AND g.object_name = r.object_name AND g.place < r.place
+  GROUP BY r.place, h.principal HAVING arg_max(g.held, g.place)
+)
+SELECT event_id, "timestamp", user_email, object_name FROM reads WHERE place NOT IN (SELECT place FROM excused)
+"""
