@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm.language import held_out
-from creditlake.llm.shared import Memo, documents
+from creditlake.llm.shared import Memo, documents, stored
 
 #: Letters that a character can stand for.
 LOOKALIKES = {
@@ -188,7 +188,8 @@ def letter_counts(docs: DataFrame) -> dict[str, int]:
                 seen.clear()
         yield three_grams(seen)
 
-    counts = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = stored(counted, "letters")
     all_grams = counts.agg(F.sum("n")).first()[0] or 0
     return {r["gram"]: r["n"] for r in counts.filter(F.col("n") >= all_grams / 1e6).collect()}
 
