@@ -70,7 +70,7 @@ class MergeAutomaton:
         """The labels of the only path that spells ``word``, a string of byte letters."""
         n, whole, ids, arcs = len(word), word + self.word_end, self.ids, self.arcs
         path: list[tuple[int, int]] = []
-        at, end, last = 0, n, None
+        at, end, last = 0, min(n, self.longest), None
         while at < n:
             while end > at:
                 token = ids.get(whole[at:] if end == n else word[at:end])

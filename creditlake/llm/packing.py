@@ -23,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from creditlake.llm.shared import byte_letters, documents, stored
 
@@ -34,6 +35,10 @@ PARTS = 512
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Beyond this many characters, the fast encoder's pattern could meet more blanks in a row than it can hold.
+LONG_TEXT = 500_000
+
+
 @functools.lru_cache(maxsize=2)
 def encoding(spec: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary whose JSON is ``spec``; its ids rise in the order of its merges."""
@@ -45,6 +50,18 @@ def encoding(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def _long_text_encoder(spec: str) -> Tokenizer:
+    return Tokenizer.from_str(spec)
+
+
+def token_ids(text: str, spec: str) -> np.ndarray:
+    """The ids of a whole text of any length."""
+    if len(text) > LONG_TEXT:
+        return np.array(_long_text_encoder(spec).encode(text, add_special_tokens=False).ids, np.int64)
+    return encoding(spec).encode_to_numpy(text, allowed_special="all")
+
+
 def cut(text: Column, spec: str, capacity: int = CAPACITY) -> Column:
     """Pieces of a text's token ids, each ending document closed by ``END_ID``.
 
@@ -55,9 +72,9 @@ def cut(text: Column, spec: str, capacity: int = CAPACITY) -> Column:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(batch: pd.Series) -> pd.Series:
-        encode, out = encoding(spec).encode_to_numpy, []
+        out = []
         for text in batch:
-            ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(token_ids(text or "", spec), END_ID).astype("<u4")
             n = len(ids)
             cuts = [0, *range(n % capacity or capacity, n, capacity), n]
             out.append([

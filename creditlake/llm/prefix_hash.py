@@ -142,7 +142,8 @@ def compare(text: str, mine: Prefixes, following: str, theirs: Prefixes) -> tupl
     back = mine.common_back(n, theirs, taken, taken)
     if back == taken:
         back += mine.common_back(n - taken, mine, kept, kept)
-    near_edited = likeness(front + back, n, kept + taken)
+    # Where the lengths differ, the equal ends can overlap.
+    near_edited = likeness(min(front + back, kept + taken), n, kept + taken)
     near_next = likeness(shared(mine, theirs), n, m)
     return (
         n,
@@ -161,10 +162,14 @@ def with_following(docs: DataFrame, ranges: int) -> DataFrame:
     One document follows another in falling doc_id, and the first the last.
     """
     cuts = docs.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 100_000)).first()[0] if ranges > 1 else []
-    splits = [-float("inf"), *sorted(set(map(float, cuts or []))), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="range", handleInvalid="keep").transform(
-        docs.withColumn("_id", F.col("doc_id").cast("double"))
-    ).drop("_id")
+    inner = sorted(set(map(float, cuts or [])))
+    if inner:
+        splits = [-float("inf"), *inner, float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="range", handleInvalid="keep").transform(
+            docs.withColumn("_id", F.col("doc_id").cast("double"))
+        ).drop("_id")
+    else:
+        ranged = docs.withColumn("range", F.lit(0.0))
     # The largest doc_id of a range follows the smallest of the next one up: one row a range.
     tops = sorted((r["range"], r["top"]) for r in ranged.groupBy("range").agg(F.max("doc_id").alias("top")).collect())
     host = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}

@@ -215,5 +215,5 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Per document, how many words earlier documents repeat, and a digest of what is left."""
     cut = remove_repeats(documents(spark, source_dir).select("doc_id", "text"))
     blanks = r"[\x20\x09-\x0D]+"
-    joined = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), f"^{blanks}|{blanks}$", ""), blanks, " ")
+    joined = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), rf"^{blanks}|{blanks}\z", ""), blanks, " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))
