@@ -7,7 +7,9 @@ it, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import line_dedup, packing, quality, repeats, simhash
@@ -20,15 +22,26 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good(docs)
 
 
-def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs``; ``n_chars``, where there is one, follows the new text."""
-    names = docs.columns
-    return changed.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in names])
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``edit`` leaves; ``n_chars``, where there is one, follows the new text.
+
+    The other columns wait in one struct, so that none can clash with what ``edit`` adds.
+    """
+    seen = ["doc_id", "source", "text"]
+    others = F.struct(F.lit(None).alias("_none"), *[F.col(f"`{c}`") for c in docs.columns if c not in seen])
+    done = edit(docs.select(*seen, others.alias("_others")))
+
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.length("text").cast(docs.schema[name].dataType)
+        return F.col(name) if name in seen else F.col("_others")[name]
+
+    return done.select(*[column(name).alias(name) for name in docs.columns])
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the boilerplate lines of their source."""
-    return _like(docs, line_dedup.drop_boilerplate(docs, F.col("source")))
+    return _edited(docs, lambda rows: line_dedup.drop_boilerplate(rows, F.col("source")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has; those left without a word go."""
     small_batches(spark)
-    return _like(docs, repeats.remove_repeats(docs).filter("n_words > n_removed"))
+    return _edited(docs, lambda rows: repeats.remove_repeats(rows).filter("n_words > n_removed"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
