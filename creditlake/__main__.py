@@ -15,14 +15,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from creditlake.plans import clv, cost, current_state, customer_history, governance, loads, modelling, pipeline
+from creditlake.plans import clv, cost, current_state, customer_history, governance, loads, modelling, pipeline, upkeep
 
 JOBS = {
     name: fn
-    for module in (cost, clv, current_state, customer_history, governance, loads, modelling)
+    for module in (cost, clv, current_state, customer_history, governance, loads, modelling, upkeep)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+    and all(option.default is not option.empty for option in list(inspect.signature(fn).parameters.values())[2:])
     and "DataFrame" in str(inspect.signature(fn).return_annotation)
 }
 
