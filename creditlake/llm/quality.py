@@ -1,14 +1,17 @@
-"""Quality rules on how well a text compresses, and on its symbols.
+"""Quality rules on how well a text compresses.
 
 Repetitive text compresses far better than prose and random strings far
 worse.  How far prose compresses depends on its length, so the limits on the
 whole-text ratio come in length bands; chunks of one fixed size share one pair
 of limits and find long texts that are mostly junk.  Words strewn with symbols
-compress much like prose, so symbols are counted against words.
+compress much like prose, so a text's symbols are also compressed by themselves:
+drawn at random they take many bytes, and one that separates all words takes
+next to none.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 from creditlake.llm.shared import documents, words
 
 SYMBOLS = "#*$%&|<>"
-#: Technical prose with grammar and tables has up to 0.38 symbols a word.
-MAX_SYMBOLS = 0.4
+#: Runs of one ASCII symbol that neither prose nor links and code samples use much; a run counts as one mark.
+_MARK = re.compile(r"([#$%&*+<>@^|~])\1*")
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,10 @@ class CompressionBands:
     the bytes a character takes.  Defaults lie well below manuals, licences and
     tutorials in some twenty languages and five scripts, of which one in a
     hundred is under 0.48 at 800 bytes, 0.33 at 6400 and 0.30 beyond 12800.
+
+    Compressed by themselves, a text's marks may take ``max_marks`` of its bytes;
+    manuals and package notes full of code stay under 0.032.  Where marks are at least
+    ``many_marks`` of the bytes, they must not compress below ``min_mark_ratio``.
     """
 
     whole: tuple[tuple[float, float, float], ...] = (
@@ -51,6 +58,9 @@ class CompressionBands:
     chunk_bytes: int = 2048
     chunk: tuple[float, float] = (0.25, 0.80)
     max_outliers: float = 0.5
+    max_marks: float = 0.035
+    many_marks: float = 0.05
+    min_mark_ratio: float = 0.2
     level: int = 3
 
 
@@ -77,6 +87,13 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def marks_within_bands(text: str, size: int, bands: CompressionBands, compressor: zstandard.ZstdCompressor) -> bool:
+    """Whether the marks of a text of ``size`` bytes are neither random nor all alike."""
+    marks = "".join(_MARK.findall(text)).encode()
+    packed = len(compressor.compress(marks)) - len(compressor.compress(b""))
+    return packed <= bands.max_marks * size and (len(marks) < bands.many_marks * size or packed >= bands.min_mark_ratio * len(marks))
+
+
 def within_bands(text: str, bands: CompressionBands, compressor: zstandard.ZstdCompressor) -> bool:
     data = text.encode()
     if not data:
@@ -84,7 +101,7 @@ def within_bands(text: str, bands: CompressionBands, compressor: zstandard.ZstdC
     ease = (len(text) / len(data)) ** 0.5
     ratio = len(compressor.compress(data)) / len(data)
     low, high = next((low, high) for below, low, high in bands.whole if len(data) < below)
-    if not low * ease <= ratio <= high:
+    if not low * ease <= ratio <= high or not marks_within_bands(text, len(data), bands, compressor):
         return False
     size = bands.chunk_bytes
     chunks = [data[i : i + size] for i in range(0, len(data) - size + 1, size)]
@@ -96,9 +113,8 @@ def quality(text: Column, bands: CompressionBands = CompressionBands()) -> Colum
     """Counts and verdict for a text column, as a struct.
 
     ``base_failed`` marks texts under 50 words or with over half their words in
-    repeated three-word windows; ``kept`` also asks for the compression bands and
-    for few symbols.
-    A null or blank text has no words and is not kept.
+    repeated three-word windows; ``kept`` also asks for the compression bands.
+    Each text is judged by itself, so repeated rows get the same values.  A null or blank text has no words and is not kept.
     """
 
     @F.pandas_udf(
@@ -113,16 +129,15 @@ def quality(text: Column, bands: CompressionBands = CompressionBands()) -> Colum
                 value = value or ""
                 tokens = words(value)
                 n, again = len(tokens), repeated_words(tokens)
-                symbols = sum(map(value.count, SYMBOLS))
                 failed = n < 50 or 100 * again > 50 * n
                 rows.append((
                     n,
                     len(b"".join(tokens).decode()),
-                    symbols,
+                    sum(map(value.count, SYMBOLS)),
                     duplicate_lines(value),
                     again,
                     failed,
-                    not failed and symbols <= MAX_SYMBOLS * n and within_bands(value, bands, compressor),
+                    not failed and within_bands(value, bands, compressor),
                 ))
             yield pd.DataFrame(rows, columns=[
                 "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
