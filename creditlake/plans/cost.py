@@ -7,8 +7,10 @@ or alert rows; ``as_of`` fixes "today" for alerts (default: now, UTC).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake.operators import monitoring
+from creditlake.operators.overlap import shared_time
 from creditlake.sources.files import read_table
 
 
@@ -51,6 +53,28 @@ def largest_tables(spark: SparkSession, source_dir: str, k: int = 10) -> DataFra
     return monitoring.largest_tables(read_table(spark, source_dir, "storage_metrics"), k)
 
 
+def usage_cost_by_queried_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute usage charged to the tables that its user queried while it accrued.
+
+    A usage record is divided among the queries that ran during it by the time they share.
+    Usage without a query goes to the row without a table.
+    """
+    def span(start: str, end: str) -> list:
+        return [F.unix_micros(start).alias("since"), F.unix_micros(end).alias("until")]
+
+    records = _usage(spark, source_dir).dropDuplicates(["record_id"]).select(
+        "record_id", "user_name", "dbu_usage", *span("usage_start_time", "usage_end_time"))
+    queries = read_table(spark, source_dir, "query_history").select("query_id", "user_name", "object_name", *span("start_time", "end_time"))
+    queried = shared_time(records.select("record_id", "user_name", "since", "until"), queries.withColumn("queried", F.lit(1)), "user_name", ["queried"])
+    usage = records.join(queried.drop("user_name"), "record_id", "left")
+    # What a record charges for each microsecond of each query that runs during it.
+    charging = usage.filter("queried > 0").withColumn("dbu", F.col("dbu_usage") / F.col("queried")).withColumn("records", F.lit(1))
+    charged = shared_time(queries, charging, "user_name", ["dbu", "records"]).filter("records > 0")
+    unqueried = usage.filter("queried IS NULL OR queried = 0").select(F.lit(None).cast("string").alias("object_name"), F.col("dbu_usage").alias("dbu"))
+    return charged.select("object_name", "query_id", "dbu").unionByName(unqueried, allowMissingColumns=True).groupBy("object_name").agg(
+        F.count("query_id").alias("query_count"), F.sum("dbu").alias("total_dbu"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over the
 # raw tables registered as views under their own names.
 USAGE_BY_USER_SQL = """
@@ -108,3 +132,18 @@ FROM storage_metrics
 ORDER BY size_gb DESC NULLS LAST, catalog_name, schema_name, table_name
 LIMIT 10
 """
+
+# Pairs every usage record with the queries that ran during it.
+USAGE_BY_QUERIED_TABLE_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM billing_usage),
+p AS (
+  SELECT r.record_id, r.dbu_usage, q.query_id, q.object_name,
+         epoch_us(least(q.end_time, r.usage_end_time)) - epoch_us(greatest(q.start_time, r.usage_start_time)) AS shared
+  FROM r JOIN query_history q ON q.user_name = r.user_name AND q.start_time < r.usage_end_time AND r.usage_start_time < q.end_time
+  WHERE least(q.end_time, r.usage_end_time) > greatest(q.start_time, r.usage_start_time)),
+parts AS (
+  SELECT object_name, query_id, dbu_usage * shared / sum(shared) OVER (PARTITION BY record_id) AS dbu FROM p
+  UNION ALL
+  SELECT NULL, NULL, dbu_usage FROM r WHERE record_id NOT IN (SELECT record_id FROM p))
+SELECT object_name, count(DISTINCT query_id) AS query_count, sum(dbu) AS total_dbu FROM parts GROUP BY object_name
+"""

@@ -1,8 +1,11 @@
 import datetime
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlake.operators import monitoring
+from creditlake.operators.overlap import shared_time
 from creditlake.plans import cost
 from tests.oracle import assert_same
 
@@ -75,3 +78,23 @@ def test_alert_filter_reaches_the_scan(spark, sf):
     plan = cost.user_dbu_alert(spark, sf, as_of="2024-03-01 10:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(usage_start_time" in plan
     assert "cluster_name" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_usage_is_charged_to_queried_tables(spark, sf):
+    found = cost.usage_cost_by_queried_table(spark, sf)
+    assert_same(found, sf, cost.USAGE_BY_QUERIED_TABLE_SQL)
+    assert found.filter("object_name IS NOT NULL AND total_dbu > 0").count() > 0
+
+
+def test_shared_time_counts_every_pair_once(spark):
+    rng = random.Random(4)
+
+    def spans(n):
+        made = [(rng.choice(["a", "b", None]), start := rng.randrange(200), start + rng.randrange(60), i) for i in range(n)]
+        return made, spark.createDataFrame(made, "owner string, since long, until long, id long")
+
+    (asked, left), (active, right) = spans(60), spans(80)
+    found = {r.id: r.weight for r in shared_time(left, right.select("owner", "since", "until", F.col("id").alias("weight")), "owner", ["weight"], width=25).collect()}
+    for owner, since, until, i in asked:
+        total = sum(w * max(0, min(until, e) - max(since, s)) for o, s, e, w in active if o == owner and o is not None)
+        assert owner is None or found.get(i, 0) == total
