@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditlake import schemas
 from creditlake.lake import Lake
 from creditlake.operators.feed_quality import FeedRules, daily_quality, rejected_rows
+from creditlake.operators.late_versions import dropped_versions
 from creditlake.operators.segments import clv_segments
 from creditlake.plans import loads
 from creditlake.plans.clv import CLV_COMMENT
@@ -49,6 +50,31 @@ def feed_quality_report(spark: SparkSession, source_dir: str, lake_root: str | N
     return reduce(DataFrame.unionByName, [daily_quality(rows, rules) for rows, rules in landed])
 
 
+def restore_late_versions(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Versions that daily loads left out because they arrived late, added to a complete copy of each cleaned table.
+
+    The copies, ``complete.<feed>``, start from the cleaned tables in ``lake_root``, or from what
+    daily loads would have kept where there is none.  They are a table of their own because the
+    streams go on appending to the cleaned ones.  Restoring again gives the same tables.
+    """
+    lake = Lake.at(spark, lake_root, "restored")
+    complete, dropped = {}, []
+    for feed, rules in FEED_RULES:
+        rows = read_table(spark, source_dir, feed.name, feed.raw_schema)
+        late = lake.replace(dropped_versions(rows, rules), f"restored.{feed.name}")
+        version = [F.col(rules.key) == F.col("record_id"), F.col(rules.version) == F.col("version_time")]
+        versions = feed.clean(rows.select(*schemas.names(feed.schema)))
+        loaded = lake.has(feed.clean_table)
+        kept = lake.snapshot(feed.clean_table, feed.schema) if loaded else versions.join(late, version, "left_anti")
+        restored = versions.join(late, version, "left_semi")
+        if loaded:
+            restored = restored.join(kept.select(rules.key, rules.version), [rules.key, rules.version], "left_anti").select(*kept.columns)
+        complete[f"complete.{feed.name}"] = kept.unionByName(restored)
+        dropped.append(late.select(F.lit(rules.name).alias("feed"), "*"))
+    lake.replace_together(complete)
+    return reduce(DataFrame.unionByName, dropped)
+
+
 def purge_deleted_customers(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write every customer table without the customers that any profile marks as deleted, and count what went.
 
@@ -113,3 +139,18 @@ def historic_lake_tables(spark: SparkSession, source_dir: str, lake_root: str |
         lake.replace(rows, f"{HISTORIC_DATABASE}.{name}", comment=comment)
         lake.publish(f"{HISTORIC_DATABASE}.{name}")
     return _row_counts(spark, sorted(tables), HISTORIC_DATABASE)
+
+
+# Reference SQL (DuckDB dialect): each version held against all rows of earlier days.
+_LATE_VERSIONS = """
+SELECT '{feed}' AS feed, v.* FROM (
+  SELECT {key} AS record_id, {version} AS version_time, min({arrival}) AS first_arrival FROM {feed}
+  WHERE {key} IS NOT NULL AND {version} IS NOT NULL AND {valid} GROUP BY ALL) v
+WHERE version_time <= (SELECT max({version}) FROM {feed} WHERE {key} IS NOT NULL AND {valid}
+                       AND date_trunc('day', {arrival}) < date_trunc('day', first_arrival)) - INTERVAL 24 HOUR
+"""
+LATE_VERSIONS_SQL = " UNION ALL ".join(
+    _LATE_VERSIONS.format(feed=rules.name, key=rules.key, version=rules.version, arrival=rules.arrival,
+                          valid=f"{rules.positive} > 0" if rules.positive else "true")
+    for _, rules in FEED_RULES
+)

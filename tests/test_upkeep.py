@@ -123,3 +123,19 @@ def test_historic_tables_can_be_queried_by_name(spark, tiny):
     raw, cleaned = spark.table("historic.bronze_loan_applications"), spark.table("historic.silver_loan_applications")
     assert cleaned.count() == counts["silver_loan_applications"] > 0 and cleaned.exceptAll(raw).count() == 0
     assert raw.columns == schemas.names(schemas.LOAN_HISTORIC)
+
+
+@pytest.mark.parametrize("loaded", [False, True])
+def test_late_versions_are_restored_once(spark, sf, scratch_dir, loaded):
+    if loaded:
+        loads.incremental_loan_load(spark, sf, lake_root=scratch_dir)
+    found = upkeep.restore_late_versions(spark, sf, lake_root=scratch_dir)
+    assert_same(found, sf, upkeep.LATE_VERSIONS_SQL)
+    assert {row.feed for row in found.select("feed").distinct().collect()} == {rules.name for _, rules in upkeep.FEED_RULES}
+    upkeep.restore_late_versions(spark, sf, lake_root=scratch_dir)
+    cleaned = {"loan_updates": feeds.loan_versions, "customer_updates": feeds.customer_versions,
+               "transaction_updates": feeds.transaction_versions, "risk_scores": feeds.risk_versions}
+    for _, rules in upkeep.FEED_RULES:
+        table = Lake(spark, scratch_dir).read(f"complete.{rules.name}").select(rules.key, rules.version)
+        expected = cleaned[rules.name](spark, sf).select(rules.key, rules.version)
+        assert table.exceptAll(expected).count() == expected.exceptAll(table).count() == 0
