@@ -16,12 +16,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from creditlake.plans import (
-    backtest, clv, cost, current_state, customer_history, governance, loads, loan_flow, modelling, pipeline, upkeep,
+    backtest, clv, cost, current_state, customer_history, data_export, governance, loads, loan_flow, modelling, pipeline, upkeep,
 )
 
 JOBS = {
     name: fn
-    for module in (backtest, cost, clv, current_state, customer_history, governance, loads, loan_flow, modelling, upkeep)
+    for module in (backtest, cost, clv, current_state, customer_history, data_export, governance, loads, loan_flow, modelling, upkeep)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
