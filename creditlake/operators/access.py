@@ -1,9 +1,9 @@
 """Who could read what, and when: table reads held against the grants of their time.
 
 A grant holds from its event to the next event of the same principal, table and
-privilege, and a group membership likewise.  For every user and table that
-occur together in a read, the periods of all ways to the privilege are put into
-one list, so that each read is then a look into one short list.
+privilege, and a group membership likewise.  Reads and events form one timeline
+per principal and table, so a read finds the last event before it without being
+paired with the others.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlake.functions.time import utc_day
 from creditlake.operators.governance import PUBLIC, membership_events, privilege_events
-from creditlake.operators.joins import spread_join
 
 READ_ACTION = "getTable"
 
@@ -21,10 +21,25 @@ def _moment() -> Column:
     return F.struct("timestamp", "event_id")
 
 
-def _periods(events: DataFrame, keys: list[str], holds: str) -> DataFrame:
-    """(keys, since, until) for each time that ``holds`` is true; ``until`` is null while it lasts."""
-    following = F.lead(_moment()).over(Window.partitionBy(*keys).orderBy("timestamp", "event_id"))
-    return events.select(*keys, holds, _moment().alias("since"), following.alias("until")).filter(holds).drop(holds)
+def _held_then(asked: DataFrame, candidates: DataFrame, events: DataFrame, keys: list[str], holds: str) -> DataFrame:
+    """Rows of ``asked`` for which ``holds`` is true in the newest event of the same ``keys`` before them.
+
+    What holds is carried from day to day, so that a key with very many rows is
+    spread over tasks.  ``candidates`` has the keys and times of at least the rows of
+    ``asked``; days are taken from it, which spares working out ``asked`` twice.
+    """
+    day = utc_day("timestamp").alias("day")
+    closing = events.groupBy(*keys, day).agg(F.max_by(holds, _moment()).alias("closing"))
+    days = closing.unionByName(candidates.select(*keys, day).distinct(), allowMissingColumns=True).groupBy(*keys, "day").agg(
+        F.max("closing").alias("closing"))
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # Without a time, these come first in their day.
+    openings = days.select(*keys, "day", F.last("closing", ignorenulls=True).over(earlier).alias(holds)).filter(holds)
+    line = asked.select("*", day).unionByName(events.select(*keys, "timestamp", "event_id", holds, day), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "day").orderBy("timestamp", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.last(holds, ignorenulls=True).over(so_far)
+    return line.unionByName(openings, allowMissingColumns=True).withColumn("held", newest).filter(
+        F.col(holds).isNull() & F.col("held")).select(*asked.columns)
 
 
 def table_reads(audit: DataFrame) -> DataFrame:
@@ -40,21 +55,11 @@ def reads_without_grant(audit: DataFrame, privilege: str = "SELECT") -> DataFram
     Own grants, those of the groups a user belonged to then, and PUBLIC's count.
     """
     reads = table_reads(audit)
-    grants = _periods(privilege_events(audit).filter(F.col("privilege") == privilege), ["principal", "object_name"], "is_grant")
-    members = _periods(membership_events(audit), ["group_name", "member"], "is_member").select(
-        F.col("group_name").alias("principal"), F.col("member").alias("user_email"),
-        F.col("since").alias("joined"), F.col("until").alias("left"))
-    pairs = reads.select("user_email", "object_name").distinct()
-    always = pairs.select("*", F.explode(F.array("user_email", F.lit(PUBLIC))).alias("principal"))
-    ways = always.unionByName(pairs.join(members, "user_email"), allowMissingColumns=True)
-    # Null bounds are open, and greatest and least pass over them.
-    allowed = spread_join(ways, grants, ["principal", "object_name"]).select(
-        "user_email", "object_name", F.greatest("since", "joined").alias("since"), F.least("until", "left").alias("until")
-    ).filter(F.col("until").isNull() | (F.col("since") < F.col("until")))
-    lists = allowed.groupBy("user_email", "object_name").agg(F.collect_list(F.struct("since", "until")).alias("periods"))
-
-    def covers(period: Column) -> Column:
-        return (period.since < _moment()) & (period.until.isNull() | (_moment() < period.until))
-
-    held = F.coalesce(F.exists("periods", covers), F.lit(False))
-    return spread_join(reads, lists, ["user_email", "object_name"], how="left").filter(~held).select(*reads.columns)
+    grants = privilege_events(audit).filter(F.col("privilege") == privilege)
+    members = membership_events(audit).withColumnsRenamed({"group_name": "principal", "member": "user_email"})
+    always = reads.select("*", F.explode(F.array("user_email", F.lit(PUBLIC))).alias("principal"))
+    grouped = reads.join(members.select("user_email", "principal").distinct(), "user_email")
+    belonged = _held_then(grouped, grouped, members, ["principal", "user_email"], "is_member")
+    excused = _held_then(
+        always.unionByName(belonged), always.unionByName(grouped), grants, ["principal", "object_name"], "is_grant")
+    return reads.join(excused.select("timestamp", "event_id"), ["timestamp", "event_id"], "left_anti").select(*reads.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditlake import schemas
 from creditlake.lake import Lake
+from creditlake.operators import access
 from creditlake.plans import feeds, governance, loads, upkeep
 from creditlake.sources.files import read_table
 from tests.oracle import assert_same
@@ -39,6 +40,40 @@ def test_only_grants_before_a_read_excuse_it(spark, scratch_dir):
     assert sorted(r.event_id for r in governance.reads_without_grant(spark, scratch_dir).collect()) == [0, 2, 5, 7, 11]
 
 
+def _shuffled_bytes(frame):
+    """Bytes that all exchanges of ``frame`` have written, after running it."""
+    frame.collect()
+    todo, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("dataSize").value()
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_read_audit_grows_with_the_log(spark):
+    def audit(n):
+        # Made-up events: n users read a table whose grant to everyone changes 4 n times, over several days.
+        at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 100)
+        change, user = F.col("id") % 2 == 0, F.concat(F.lit("u"), (F.col("id") % n).cast("string"), F.lit("@x"))
+        action = F.when(~change, "getTable").when(F.col("id") % 4 == 0, "GRANT_SELECT").otherwise("REVOKE")
+        params = F.struct(F.lit("SELECT").alias("privilege"), F.when(change, "PUBLIC").alias("principal"), F.lit(None).cast("string").alias("group_name"))
+        return spark.range(8 * n).select(
+            F.col("id").alias("event_id"), at.alias("timestamp"), user.alias("user_email"), action.alias("action_name"),
+            F.lit("t").alias("object_name"), params.alias("request_params"), F.lit(200).alias("response_status"))
+
+    small, large = (access.reads_without_grant(audit(n)) for n in (151, 601))
+    assert _shuffled_bytes(large) < 6 * _shuffled_bytes(small)
+    assert {r.event_id for r in small.collect()} == set(range(3, 8 * 151, 4))
+
+
 def _expected_quality(rows, rules):
     days, first = collections.defaultdict(collections.Counter), {}
     for row in rows:
