@@ -9,6 +9,7 @@ from creditlake import schemas
 from creditlake.lake import Lake
 from creditlake.operators import cleansing
 from creditlake.plans import loads
+from creditlake.sources.files import stream_table
 from creditlake.sources.messages import decode_messages
 from creditlake.sources.score_pages import score_entries
 from creditlake.streaming import feeds
@@ -30,6 +31,14 @@ def test_snapshot_loads_match_reference_sql(spark, sf, name):
     assert_same(getattr(loads, name)(spark, sf), sf, CLEAN_SQL[name])
 
 
+def test_stream_state_looks_up_each_row_once(spark, sf, scratch_dir):
+    feeds.prefer_disk_backed_state(spark)
+    stream = stream_table(spark, sf, "risk_scores", schemas.RISK)
+    query = Lake(spark, scratch_dir).append_stream(cleansing.clean_risk_updates(stream), feeds.RISK.clean_table)
+    lookups = sum(state.customMetrics["rocksdbGetCount"] for batch in query.recentProgress for state in batch.stateOperators)
+    assert 0 < lookups <= spark.read.parquet(f"{sf}/risk_scores.parquet").count()
+
+
 def test_customer_load_keeps_every_version(spark, sf):
     got = loads.incremental_customer_load(spark, sf)
     _, rows = duck(sf, "SELECT count(*) FROM (SELECT DISTINCT customer_id, last_updated_at FROM customer_updates "
