@@ -11,8 +11,9 @@ between and around any number of edits.
 
 from __future__ import annotations
 
+import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,21 +29,45 @@ BASES = (1_000_003, 7_368_787)
 SPAN = 20
 
 
+def reduce(values: np.ndarray) -> np.ndarray:
+    """``values``, a row for each prime, modulo these primes and in place."""
+    for row, prime in zip(values, PRIMES):
+        # Numpy divides by a single number several times faster than it takes remainders.
+        row -= row // prime * prime
+    return values
+
+
 class Powers:
-    """Powers of both bases, as far as the longest text so far needs them."""
+    """Powers of a base for each prime, as far as the longest text so far needs them."""
 
-    def __init__(self):
-        self.table = np.ones((2, 1), np.uint64)
+    def __init__(self, bases: tuple[int, ...]):
+        self.bases, self.table = bases, np.ones((2, 1), np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
         while self.table.shape[1] <= n:
             k = self.table.shape[1]
-            step = np.array([[pow(b, k, int(p))] for b, p in zip(BASES, PRIMES)], np.uint64)
-            self.table = np.hstack([self.table, self.table * step % PRIMES[:, None]])
+            step = np.array([[pow(b, k, int(p))] for b, p in zip(self.bases, PRIMES)], np.uint64)
+            self.table = np.hstack([self.table, reduce(self.table * step)])
         return self.table
 
 
-POWERS = Powers()
+POWERS = Powers(BASES)
+INVERSES = Powers(tuple(pow(b, -1, int(p)) for b, p in zip(BASES, PRIMES)))
+
+
+def longest(agree: Callable[[int], bool], most: int) -> int:
+    """The largest length up to ``most`` that agrees, where every shorter one does too.
+
+    Lengths are doubled until one differs, as most texts part within a few characters.
+    """
+    low, high = 0, 1
+    while high <= most and agree(high):
+        low, high = high, 2 * high
+    high = min(high - 1, most)
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if agree(middle) else (low, middle - 1)
+    return low
 
 
 class Prefixes:
@@ -52,8 +77,8 @@ class Prefixes:
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
         self.n = len(codes)
         self.sums = np.zeros((2, self.n + 1), np.uint64)
-        np.cumsum(codes * POWERS.upto(self.n)[:, : self.n] % PRIMES[:, None], axis=1, out=self.sums[:, 1:])
-        self.sums %= PRIMES[:, None]
+        np.cumsum(reduce(codes * POWERS.upto(self.n)[:, : self.n]), axis=1, out=self.sums[:, 1:])
+        reduce(self.sums)
 
     def span(self, start: int, end: int) -> list[int]:
         """Hash of a span times B**start, for each prime."""
@@ -69,33 +94,42 @@ class Prefixes:
 
     def common(self, start: int, other: Prefixes, other_start: int, most: int) -> int:
         """Length of the longest common extension to the right, up to ``most``."""
-        low, high = 0, most
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if self.same(start, other, other_start, middle) else (low, middle - 1)
-        return low
+        return longest(lambda length: self.same(start, other, other_start, length), most)
 
     def common_back(self, end: int, other: Prefixes, other_end: int, most: int) -> int:
         """Length of the longest common extension to the left, up to ``most``."""
-        low, high = 0, most
-        while low < high:
-            middle = (low + high + 1) // 2
-            same = self.same(end - middle, other, other_end - middle, middle)
-            low, high = (middle, high) if same else (low, middle - 1)
-        return low
-
-    def spans(self, length: int, scale: int) -> np.ndarray:
-        """Hashes of all spans of ``length``, comparable between texts of up to ``scale`` characters."""
-        starts = self.n - length + 1
+        return longest(lambda length: self.same(end - length, other, other_end - length, length), most)
+
+    @functools.cached_property
+    def spans(self) -> np.ndarray:
+        """Hashes of all spans of ``SPAN`` characters, the same wherever a span stands."""
+        starts = self.n - SPAN + 1
         if starts < 1:
             return np.zeros(0, np.uint64)
-        primes = PRIMES[:, None]
-        raw = (self.sums[:, length:] + primes - self.sums[:, :starts]) % primes
-        # A span's sum carries B**start, which is filled up to B**scale.
-        both = raw * POWERS.upto(scale)[:, scale - starts + 1 : scale + 1][:, ::-1] % primes
+        raw = self.sums[:, SPAN:] + PRIMES[:, None] - self.sums[:, :starts]
+        # A span's sum carries B**start, which the inverse power takes away.
+        both = reduce(reduce(raw) * INVERSES.upto(starts)[:, :starts])
         return both[0] << np.uint64(31) | both[1]
 
 
+def common_values(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For both arrays of hashes, which of their values the other has too."""
+    # Most values of unrelated texts differ from all others in their low bits already; only the rest is looked up.
+    size = 1 << min(max(len(one), len(two)).bit_length() + 4, 24)
+    lows = [(values & np.uint64(size - 1)).astype(np.int64) for values in (one, two)]
+    found = []
+    for own, other in (lows, reversed(lows)):
+        seen = np.zeros(size, bool)
+        seen[other] = True
+        found.append(seen[own])
+    left = [np.sort(values[maybe]) for values, maybe in zip((one, two), found)]
+    for values, maybe, others in zip((one, two), found, reversed(left)):
+        if maybe.any():
+            wanted = values[maybe]
+            maybe[maybe] = others[np.minimum(np.searchsorted(others, wanted), len(others) - 1)] == wanted
+    return found[0], found[1]
+
+
 def shared(mine: Prefixes, theirs: Prefixes) -> int:
     """Characters that two texts have in common: their equal ends and all equal spans of ``SPAN`` or more.
 
@@ -107,10 +141,8 @@ def shared(mine: Prefixes, theirs: Prefixes) -> int:
     if front == least:
         return least
     back = mine.common_back(mine.n, theirs, theirs.n, least - front)
-    hashes = [x.spans(SPAN, max(mine.n, theirs.n)) for x in (mine, theirs)]
     covered = []
-    for text, own, other in zip((mine, theirs), hashes, reversed(hashes)):
-        found = np.isin(own, other)
+    for text, found in zip((mine, theirs), common_values(mine.spans, theirs.spans)):
         steps = np.zeros(text.n + 1, np.int64)
         steps[: len(found)] += found
         steps[SPAN : SPAN + len(found)] -= found
