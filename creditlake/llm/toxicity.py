@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -55,10 +56,17 @@ class LetterModel:
         for gram, n in counts.items():
             self.total[gram[:2]] += n
         self.size = len({gram[2] for gram in counts}) + 1
+        self.single = Memo(self.is_single, 300_000)
 
     def log(self, context: str, letter: str) -> float:
         return math.log((self.counts.get(context + letter, 0) + 1) / (self.total[context] + self.size))
 
+    def is_single(self, letters: str) -> bool:
+        """Whether a doubled letter, given with the letter on either side, is likelier meant once."""
+        before, letter, _, after = letters
+        once = DOUBLED + self.log(before + letter, after)
+        return once > self.log(before + letter, letter) + self.log(letter * 2, after)
+
 
 def plain(word: str) -> bool:
     """Whether a word is surely written as meant: letters, none three times in a row."""
@@ -89,7 +97,13 @@ def restore(word: str, model: LetterModel) -> str:
     Numbers and unreadable words stay as they are.
     """
     core = word.rstrip(_EDGES + "!*").lstrip(_EDGES)
-    if core.isalpha() and not _DOUBLE.search(core) or not any(map(str.isalpha, core)):
+    if core.isalpha() and not _DOUBLE.search(core):
+        return core
+    if plain(core):
+        # All readings agree again from the letter after a doubled one on, so each of these is decided by itself.
+        marked = f"^{core}$"
+        return _DOUBLE.sub(lambda pair: pair[1] if model.single[marked[pair.start() : pair.start() + 4]] else pair[0], core)
+    if not any(map(str.isalpha, core)):
         return core
     # A run of four or more says no more than one of three.
     short = _LONG_RUN.sub(r"\1\1\1", core)
@@ -130,10 +144,13 @@ class Reader:
 
     def __init__(self, counts: dict[str, int]):
         model = LetterModel(counts)
-        self.words = Memo(lambda word: restore(word, model), 300_000)
+        self.words = Memo(lambda word: self.linked(restore(word, model)), 300_000)
         self.spans = Memo(lambda span: self.open(model, span), 100_000)
-        self.ends = Memo(lambda word: (("^" + word)[-2:], word[:2]) if word else None, 300_000)
-        self.joined = Memo(lambda pair: self.joins(model, *pair), 1_000_000)
+        self.joined = Memo(lambda end: Memo(lambda start: self.joins(model, end, start), 10_000), 100_000)
+
+    def linked(self, word: str) -> tuple[str, Memo, str]:
+        """A word, whether it is joined to the next by that one's first letters, and its own first letters."""
+        return word, self.joined[("^" + word)[-2:] if word else ""], sys.intern(word[:2])
 
     @staticmethod
     def open(model: LetterModel, span: str) -> list[str]:
@@ -149,6 +166,8 @@ class Reader:
         letters it depends on the blanks around, so the whole span is decoded.
         A lone digit goes on with what follows it, not with the word before.
         """
+        if not end or not start:
+            return False
         if end[0] == "^" and len(start) == 1:
             return True
         if not start[0].isalpha():
@@ -161,8 +180,8 @@ class Reader:
         """The words of a text one by one, and those that appear when blanks inside words are left out."""
         tokens = (text or "").lower().split()
         single = list(map(self.words.__getitem__, tokens))
-        found, ends, joined = set(single), list(map(self.ends.__getitem__, single)), self.joined
-        inner = [i for i, (a, b) in enumerate(zip(ends, ends[1:])) if a and b and joined[a[0], b[1]]]
+        found = {word for word, _, _ in single}
+        inner = [i for i, ((_, joined, _), (_, _, first)) in enumerate(zip(single, single[1:])) if joined[first]]
         start = 0
         for k, i in enumerate(inner):
             if k + 1 == len(inner) or inner[k + 1] > i + 1:
